@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Beyond the bound the join stays a shuffle join, which adaptive execution
+    may still turn into a broadcast or split for skew at run time. Counting a
+    Parquet dimension table reads only file footers.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
