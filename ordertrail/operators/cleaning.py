@@ -91,13 +91,46 @@ class Cleaned:
     """Result of :func:`clean`: the analysis-ready lines and what cleaning did."""
 
     lines: DataFrame
-    report: DataFrame
     median: Decimal | None
     fence: Decimal | None
+    source: DataFrame
+    filled: DataFrame
+    deduped: DataFrame
+
+    def report(self) -> DataFrame:
+        """One row: null cells before and after, rows dropped, fill and fence values.
+
+        Three small aggregates (over the input, the filled input and the
+        stored de-duplicated lines) supply eight numbers.
+        """
+        before = self.source.agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(null_cells(LINE_COLUMNS)), F.lit(0))
+        ).first()
+        complete = self.filled.agg(count_where(null_cells(LINE_COLUMNS) == 0)).first()[0]
+        final = self.deduped.agg(
+            F.count(F.lit(1)), count_where(F.col("price") > _price_literal(self.fence))
+        ).first()
+        row = {
+            "input_rows": before[0],
+            "null_cells_before": before[1],
+            "price_median": self.median,
+            "rows_after_null_drop": complete,
+            "duplicates_removed": complete - final[0],
+            "price_fence": self.fence,
+            "outliers_capped": final[1],
+            "null_cells_after": 0,
+            "final_rows": final[0],
+        }
+        schema = (
+            "input_rows bigint, null_cells_before bigint, price_median decimal(18,6), rows_after_null_drop bigint, "
+            "duplicates_removed bigint, price_fence decimal(18,6), outliers_capped bigint, null_cells_after bigint, "
+            "final_rows bigint"
+        )
+        return self.lines.sparkSession.createDataFrame([tuple(row.values())], schema)
 
 
 def clean(lines: DataFrame, k: float = 1.5) -> Cleaned:
-    """Run the five cleaning steps and build the cleaning report.
+    """Run the five cleaning steps.
 
     The de-duplicated lines are checkpointed to the shared folder: both the
     quartiles and the final output read them, and de-duplication is a full
@@ -110,32 +143,7 @@ def clean(lines: DataFrame, k: float = 1.5) -> Cleaned:
     deduped = distinct_lines(drop_incomplete(filled)).checkpoint(eager=True)
     fence = iqr_fence(deduped, k)
     cleaned = add_revenue(cap_price(deduped, fence))
-
-    before = lines.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.sum(null_cells(LINE_COLUMNS)).cast("bigint").alias("null_cells_before"),
-    )
-    after_null_drop = filled.agg(count_where(null_cells(LINE_COLUMNS) == 0).alias("rows_after_null_drop"))
-    final = deduped.agg(
-        F.count(F.lit(1)).alias("final_rows"),
-        count_where(F.col("price") > _price_literal(fence)).alias("outliers_capped"),
-    )
-    report = (
-        before.crossJoin(after_null_drop)
-        .crossJoin(final)
-        .select(
-            "input_rows",
-            "null_cells_before",
-            _price_literal(median).alias("price_median"),
-            "rows_after_null_drop",
-            (F.col("rows_after_null_drop") - F.col("final_rows")).alias("duplicates_removed"),
-            _price_literal(fence).alias("price_fence"),
-            F.coalesce(F.col("outliers_capped"), F.lit(0)).cast("bigint").alias("outliers_capped"),
-            F.lit(0).cast("bigint").alias("null_cells_after"),
-            "final_rows",
-        )
-    )
-    return Cleaned(cleaned, report, median, fence)
+    return Cleaned(cleaned, median, fence, lines, filled, deduped)
 
 
 def clean_lines(lines: DataFrame, k: float = 1.5) -> DataFrame:

@@ -22,13 +22,14 @@ from ordertrail.operators.ranking import POSITION, with_positions
 _VALUE_TYPE = "decimal(38,6)"
 
 
-def quantile_table(df: DataFrame, value: str, probs: list[float], group: str | None = None) -> DataFrame:
-    """Exact quantiles of ``value`` (nulls ignored), one row per group and probability.
-
-    Columns: ``group`` (when given), ``p`` and ``quantile`` as decimal(38,6)
-    (exact for the decimal and integer columns of the order lines). Groups
-    must be few, such as the names of unpivoted columns: the table of wanted
-    positions (groups x probabilities) is broadcast.
+def quantile_values(
+    df: DataFrame, value: str, probs: list[float], group: str | None = None
+) -> dict[tuple[object, float], Decimal | None]:
+    """Exact quantiles of ``value`` (nulls ignored) per group and probability.
+
+    Returns ``{(group value or None, p): quantile}``. Groups must be few (for
+    example the names of unpivoted columns): per group, one count and two
+    values per probability reach the driver.
     """
     keys = [group] if group else []
     counts = (
@@ -38,46 +39,66 @@ def quantile_table(df: DataFrame, value: str, probs: list[float], group: str | N
     )
     placed = with_positions(counts, [F.col(k) for k in keys] + [F.col("_v")], weight="_w")
     if group:
-        per_group = placed.groupBy(group).agg(F.min(POSITION).alias("_start"), F.sum("_w").alias("_n"))
+        spans = placed.groupBy(group).agg(F.min(POSITION).alias("_start"), F.sum("_w").alias("_n")).collect()
+        groups = {r[group]: (r["_start"], r["_n"]) for r in spans}
     else:
-        per_group = placed.agg(F.lit(0).cast("long").alias("_start"), F.sum("_w").alias("_n"))
-    spark = df.sparkSession
-    prob_df = spark.createDataFrame([(str(Decimal(str(p))),) for p in probs], "p string").select(
-        F.col("p").cast("decimal(10,6)").alias("p")
-    )
-    pos = F.col("p") * (F.col("_n") - 1)
-    targets = per_group.crossJoin(prob_df).select(
-        *[F.col(k).alias("_tg") for k in keys],
-        "p",
-        (F.col("_start") + F.floor(pos)).cast("long").alias("_lo"),
-        (F.col("_start") + F.ceil(pos)).cast("long").alias("_hi"),
-        (pos - F.floor(pos)).alias("_frac"),
-    )
-    # Bounded: one row per group and probability.
-    t = F.broadcast(targets)
-
-    def value_at(position: str, name: str) -> DataFrame:
-        cond = (F.col(POSITION) <= t[position]) & (t[position] < F.col(POSITION) + F.col("_w"))
+        n = placed.agg(F.sum("_w")).first()[0]
+        groups = {None: (0, n)} if n else {}
+
+    wanted: dict[tuple[object, int], None] = {}
+    plan = {}
+    for g, (start, n) in groups.items():
+        for p in probs:
+            pos = Decimal(str(p)) * (n - 1)
+            lo = int(pos)  # positions are non-negative, so int() is the floor
+            hi = lo if pos == lo else lo + 1
+            plan[(g, p)] = (start + lo, start + hi, pos - lo)
+            wanted[(g, start + lo)] = None
+            wanted[(g, start + hi)] = None
+    if not wanted:
+        return {(g, p): None for g in [None] for p in probs}
+
+    cond = F.lit(False)
+    for g, t in wanted:
+        hit = (F.col(POSITION) <= F.lit(t)) & (F.lit(t) < F.col(POSITION) + F.col("_w"))
         if group:
-            cond = cond & (placed[group] == t["_tg"])
-        tg = [t["_tg"].alias(k) for k in keys]
-        return placed.join(t, cond).select(*tg, t["p"], t["_frac"], placed["_v"].alias(name))
+            hit = hit & (F.col(group) == F.lit(g))
+        cond = cond | hit
+    hits = placed.where(cond).select(*keys, POSITION, "_w", "_v").collect()
 
-    lo = value_at("_lo", "_vlo")
-    hi = value_at("_hi", "_vhi").drop("_frac")
-    joined = lo.join(hi, keys + ["p"])
-    result = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return joined.select(*keys, "p", result.cast(_VALUE_TYPE).alias("quantile"))
+    def value_at(g, t: int) -> Decimal:
+        for r in hits:
+            if (not group or r[group] == g) and r[POSITION] <= t < r[POSITION] + r["_w"]:
+                return r["_v"]
+        raise LookupError(f"no value at position {t}")
+
+    out = {}
+    for (g, p), (lo, hi, frac) in plan.items():
+        v_lo, v_hi = value_at(g, lo), value_at(g, hi)
+        out[(g, p)] = v_lo + frac * (v_hi - v_lo)
+    return out
+
+
+def quantile_table(df: DataFrame, value: str, probs: list[float], group: str | None = None) -> DataFrame:
+    """:func:`quantile_values` as a small DataFrame of (group, p, quantile decimal(38,6))."""
+    values = quantile_values(df, value, probs, group)
+    rows = [((g,) if group else ()) + (str(Decimal(str(p))), None if q is None else str(q)) for (g, p), q in values.items()]
+    schema = (f"{group} string, " if group else "") + "p string, quantile string"
+    out = df.sparkSession.createDataFrame(rows, schema)
+    return out.select(
+        *([group] if group else []),
+        F.col("p").cast("decimal(10,6)").alias("p"),
+        F.col("quantile").cast(_VALUE_TYPE).alias("quantile"),
+    )
 
 
 def quantiles(df: DataFrame, value: str, probs: list[float]) -> list[Decimal | None]:
     """Exact quantiles of one column as Python decimals, in the order of ``probs``.
 
-    Only one value per probability reaches the driver. ``None`` when the
-    column has no non-null value.
+    ``None`` when the column has no non-null value.
     """
-    rows = {Decimal(str(r["p"])).normalize(): r["quantile"] for r in quantile_table(df, value, probs).collect()}
-    return [rows.get(Decimal(str(p)).normalize()) for p in probs]
+    values = quantile_values(df, value, probs)
+    return [values.get((None, p)) for p in probs]
 
 
 def round_half_up(value: Decimal | None, places: int = 6) -> Decimal | None:

@@ -43,7 +43,7 @@ def publish_clean(spark: SparkSession, tables_dir: str, root: str | None = None)
     root = root or table_root(spark)
     result = cleaning.clean(order_lines(spark, tables_dir))
     lines = publish_table(result.lines, root, CLEAN_TABLE)
-    report = publish_table(result.report, root, REPORT_TABLE)
+    report = publish_table(result.report(), root, REPORT_TABLE)
     return lines, report
 
 
@@ -54,4 +54,4 @@ def clean_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row describing what cleaning changed."""
-    return cleaning.clean(order_lines(spark, tables_dir)).report
+    return cleaning.clean(order_lines(spark, tables_dir)).report()
