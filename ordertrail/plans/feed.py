@@ -8,7 +8,8 @@ from ordertrail.operators import feed, trends
 from ordertrail.session import ensure_checkpoint_dir, table_root
 from ordertrail.sources.inference import infer_typed_lines
 from ordertrail.sources.sinks import publish_table
-from ordertrail.sources.tables import order_feed
+from ordertrail.sources.tables import ORDER_FEED, order_feed
+from ordertrail.streaming import feed_stream
 
 TYPED_TABLE = "typed_order_lines"
 QUARANTINE_TABLE = "order_lines_quarantine"
@@ -64,3 +65,24 @@ def feed_monthly_revenue_trend(spark: SparkSession, tables_dir: str, root: str |
     root = root or table_root(spark)
     accepted, _ = load_and_publish(spark, tables_dir, root)
     return publish_table(trends.monthly_revenue_trend(accepted), root, TREND_TABLE)
+
+
+def _stream_whole_feed(spark: SparkSession, tables_dir: str, root: str | None, name: str, monthly_totals: bool) -> str:
+    """Stream the landed-lines table to completion into a fresh run folder; return the folder."""
+    run = feed_stream.new_run_root(root or table_root(spark), name)
+    stream = feed_stream.read_landed_stream(spark, tables_dir, file_glob=f"{ORDER_FEED}.parquet")
+    query = feed_stream.start_feed_load(stream, run, f"{run}/_checkpoint", monthly_totals=monthly_totals)
+    query.awaitTermination()
+    return run
+
+
+def feed_incremental_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the landed lines with the streaming job; return all accepted lines."""
+    run = _stream_whole_feed(spark, tables_dir, root, "feed_incremental_load", monthly_totals=False)
+    return feed_stream.loaded_lines(spark, run)
+
+
+def streaming_monthly_revenue(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Keep monthly totals while streaming the landed lines; return the final totals."""
+    run = _stream_whole_feed(spark, tables_dir, root, "streaming_monthly_revenue", monthly_totals=True)
+    return feed_stream.latest_monthly_totals(spark, run)
