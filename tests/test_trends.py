@@ -39,5 +39,7 @@ def test_gap_and_zero_month(spark):
     assert out[dt.date(2022, 4, 1)]["total_orders"] == 1
 
 
-def test_revenue_is_exact():
-    pass
+def test_workbook_monthly_reports_match_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        for name in ("monthly_sales_summary", "monthly_price_revenue", "monthly_price_growth"):
+            assert_matches_sql(getattr(trend_jobs, name)(spark, d), d, reference_sql(name))
