@@ -100,13 +100,17 @@ class Cleaned:
     def report(self) -> DataFrame:
         """One row: null cells before and after, rows dropped, fill and fence values.
 
-        Three small aggregates (over the input, the filled input and the
-        stored de-duplicated lines) supply eight numbers.
+        Two small aggregates (over the input and the stored de-duplicated
+        lines) supply eight numbers.
         """
+        filled_price = F.coalesce(F.col("price").cast(WIDE_PRICE), _price_literal(self.median))
+        others = [c for c in LINE_COLUMNS if c != "price"]
         before = self.source.agg(
-            F.count(F.lit(1)), F.coalesce(F.sum(null_cells(LINE_COLUMNS)), F.lit(0))
+            F.count(F.lit(1)),
+            F.coalesce(F.sum(null_cells(LINE_COLUMNS)), F.lit(0)),
+            count_where((null_cells(others) == 0) & filled_price.isNotNull()),
         ).first()
-        complete = self.filled.agg(count_where(null_cells(LINE_COLUMNS) == 0)).first()[0]
+        complete = before[2]
         final = self.deduped.agg(
             F.count(F.lit(1)), count_where(F.col("price") > _price_literal(self.fence))
         ).first()

@@ -146,7 +146,8 @@ def keyed_lines(lines: DataFrame, key: str = "item_order_id") -> DataFrame:
     The numbering is one distributed sort (see :mod:`ordertrail.operators.ranking`).
     """
     ordered = [F.col(c).asc_nulls_first() for c in LINE_COLUMNS]
-    return with_row_number(lines.select(*LINE_COLUMNS), ordered, key)
+    # Lines are the large table: always the distributed sort, never one task.
+    return with_row_number(lines.select(*LINE_COLUMNS), ordered, key, single_task_rows=0)
 
 
 def unknown_product_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.ranking import POSITION, with_positions
+from ordertrail.operators.ranking import POSITION, TOTAL, with_positions
+from ordertrail.session import ensure_checkpoint_dir
 
 _VALUE_TYPE = "decimal(38,6)"
 
@@ -32,17 +33,20 @@ def quantile_values(
     values per probability reach the driver.
     """
     keys = [group] if group else []
+    ensure_checkpoint_dir(df.sparkSession)
+    # One row per distinct value: stored once, then read by the count and the placement.
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast(_VALUE_TYPE).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_w"))
+        .checkpoint(eager=True)
     )
     placed = with_positions(counts, [F.col(k) for k in keys] + [F.col("_v")], weight="_w")
     if group:
         spans = placed.groupBy(group).agg(F.min(POSITION).alias("_start"), F.sum("_w").alias("_n")).collect()
         groups = {r[group]: (r["_start"], r["_n"]) for r in spans}
     else:
-        n = placed.agg(F.sum("_w")).first()[0]
+        n = placed.select(F.max(TOTAL)).first()[0]
         groups = {None: (0, n)} if n else {}
 
     wanted: dict[tuple[object, int], None] = {}

@@ -8,6 +8,11 @@ partition index in the upper bits, its place in the partition in the lower
 fixed. A per-partition count (one row per partition, so its size is bounded
 by the partition count, not by the data) gives each partition's starting
 offset, which is broadcast back. The heavy work is one distributed sort.
+
+Tables proven small by a count (at most :data:`SINGLE_TASK_ROWS` rows, such
+as the distinct values of a price column at moderate scale) take a shortcut:
+one window in a single task, which saves the sort's sampling and checkpoint
+jobs. Above the bound the distributed path is always used.
 """
 
 from __future__ import annotations
@@ -22,6 +27,9 @@ _LOW_BITS = (1 << 33) - 1
 POSITION = "_pos"
 TOTAL = "_total"
 
+# Largest table, in rows, that is ranked inside one task instead of by the distributed sort.
+SINGLE_TASK_ROWS = 200_000
+
 
 def _ordered_checkpoint(df: DataFrame, order_cols: list[Column]) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
@@ -41,7 +49,20 @@ def _partition_offsets(staged: DataFrame, size: Column) -> DataFrame:
     )
 
 
-def with_positions(df: DataFrame, order_cols: list[Column], weight: str | None = None) -> DataFrame:
+def _positions_in_one_task(df: DataFrame, order_cols: list[Column], weight: str | None, rows: int) -> DataFrame:
+    # Bounded by the caller's row count check: at most SINGLE_TASK_ROWS rows.
+    ordered = Window.orderBy(*order_cols)
+    if weight is None:
+        return df.withColumn(POSITION, F.row_number().over(ordered) - 1).withColumn(TOTAL, F.lit(rows).cast("long"))
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(POSITION, F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long")).withColumn(
+        TOTAL, F.sum(weight).over(Window.partitionBy()).cast("long")
+    )
+
+
+def with_positions(
+    df: DataFrame, order_cols: list[Column], weight: str | None = None, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add ``_pos`` and ``_total`` following the global order ``order_cols``.
 
     Without ``weight``, ``_pos`` is the 0-based row number in that order and
@@ -52,6 +73,10 @@ def with_positions(df: DataFrame, order_cols: list[Column], weight: str | None =
     unspecified order; add a unique tie-breaker to make positions
     deterministic.
     """
+    if single_task_rows > 0:
+        rows = df.count()
+        if rows <= single_task_rows:
+            return _positions_in_one_task(df, order_cols, weight, rows)
     staged = _ordered_checkpoint(df, order_cols)
     if weight is None:
         offsets = _partition_offsets(staged, F.count(F.lit(1)))
@@ -64,9 +89,12 @@ def with_positions(df: DataFrame, order_cols: list[Column], weight: str | None =
     return out.drop("_part", "_mid", "_offset")
 
 
-def with_row_number(df: DataFrame, order_cols: list[Column], name: str = "row_number") -> DataFrame:
+def with_row_number(
+    df: DataFrame, order_cols: list[Column], name: str = "row_number", single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add a dense 1..n row number in the global order ``order_cols``."""
-    return with_positions(df, order_cols).withColumn(name, F.col(POSITION) + 1).drop(POSITION, TOTAL)
+    ranked = with_positions(df, order_cols, single_task_rows=single_task_rows)
+    return ranked.withColumn(name, F.col(POSITION) + 1).drop(POSITION, TOTAL)
 
 
 def ntile_of_rank(rank: Column, total: Column, tiles: int = 5) -> Column:

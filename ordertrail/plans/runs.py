@@ -7,6 +7,7 @@ returns one row per published table with its row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,18 @@ from ordertrail.sources.sinks import publish_table
 from ordertrail.sources.tables import order_lines
 
 
+# Reports built and written at the same time. Each report is a small job over
+# shared inputs; running a few at once keeps the cluster's cores busy.
+CONCURRENT_REPORTS = 4
+
+
 def _publish_all(spark: SparkSession, root: str, reports: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    rows = []
-    for name, build in reports.items():
-        table = publish_table(build(), root, name)
-        rows.append((name, table.count()))
+    def publish(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, build = item
+        return name, publish_table(build(), root, name).count()
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+        rows = list(pool.map(publish, reports.items()))
     return spark.createDataFrame(rows, "report string, rows bigint")
 
 

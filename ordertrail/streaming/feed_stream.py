@@ -41,6 +41,9 @@ from ordertrail.sources.sinks import point_table, version_path
 # only the buckets of its own files. The bucket count bounds the partitions.
 FILE_BUCKETS = 128
 
+# Tasks that write one partition value of a partitioned output.
+WRITE_SPREAD = 8
+
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 KEYS = "landing_keys"
@@ -92,6 +95,11 @@ class FeedBatchWriter:
         return f"{self.out_root.rstrip('/')}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+        if partition_by:
+            # A few tasks per partition value: few files per folder, and a hot
+            # value (a busy month) is still spread over WRITE_SPREAD tasks.
+            spread = F.pmod(F.xxhash64(*df.columns), F.lit(WRITE_SPREAD))
+            df = df.repartition(*partition_by, spread)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
