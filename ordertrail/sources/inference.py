@@ -35,22 +35,39 @@ DATE_LAYOUTS = (
 )
 
 
-def _clean_text(c: str) -> Column:
-    t = trimmed(F.col(c))
-    return F.when(t.isin(*MISSING_MARKERS[1:]), F.lit(None).cast("string")).otherwise(t)
+def _cleaned(df: DataFrame) -> DataFrame:
+    """Every column trimmed and with missing markers as null, computed once per value."""
+    trim = df.select(*[trimmed(F.col(c)).alias(c) for c in df.columns])
+    return trim.select(
+        *[F.when(F.col(c).isin(*MISSING_MARKERS[1:]), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c) for c in df.columns]
+    )
 
 
 def guess_types(df: DataFrame, date_column: str = "order_date") -> tuple[dict[str, str], list[tuple[str, str | None]]]:
-    """Per text column its guessed type, and the date layouts present, most frequent first."""
+    """Per text column its guessed type, and the date layouts present, most frequent first.
+
+    Each value is cleaned once and classified once in a projection (0 missing,
+    1 integer, 2 other number, 3 text; for the date column the index of the
+    first matching layout), so the single aggregate only counts small codes.
+    """
     cols = [c for c in df.columns if c != date_column]
+    clean = _cleaned(df)
+    codes = [
+        F.when(F.col(c).isNull(), 0).when(F.col(c).rlike(_INTEGER), 1).when(F.col(c).rlike(_FLOAT), 2).otherwise(3).alias(c)
+        for c in cols
+    ]
+    if date_column in df.columns:
+        layout = F.lit(None).cast("int")
+        for j in reversed(range(len(DATE_LAYOUTS))):
+            layout = F.when(F.col(date_column).rlike(DATE_LAYOUTS[j][1]), F.lit(j)).otherwise(layout)
+        codes.append(layout.alias(date_column))
+    coded = clean.select(*codes)
     aggs = []
     for i, c in enumerate(cols):
-        t = _clean_text(c)
-        aggs += [F.count(t).alias(f"n{i}"), F.count(F.when(t.rlike(_INTEGER), 1)).alias(f"i{i}"), F.count(F.when(t.rlike(_FLOAT), 1)).alias(f"f{i}")]
+        aggs += [F.count_if(F.col(c) > 0).alias(f"n{i}"), F.count_if(F.col(c) == 1).alias(f"i{i}"), F.count_if(F.col(c).isin(1, 2)).alias(f"f{i}")]
     if date_column in df.columns:
-        d = _clean_text(date_column)
-        aggs += [F.count(F.when(d.rlike(pattern), 1)).alias(f"d{j}") for j, (_, pattern, _) in enumerate(DATE_LAYOUTS)]
-    row = df.agg(*aggs).first()
+        aggs += [F.count_if(F.col(date_column) == j).alias(f"d{j}") for j in range(len(DATE_LAYOUTS))]
+    row = coded.agg(*aggs).first()
     types = {}
     for i, c in enumerate(cols):
         n = row[f"n{i}"]
@@ -77,14 +94,24 @@ def parse_date_layouts(t: Column, layouts: list[tuple[str, str | None]]) -> Colu
 
 
 def infer_typed_lines(df: DataFrame, date_column: str = "order_date") -> DataFrame:
-    """Type each text column by its guessed type and parse ``date_column`` as a date."""
+    """Type each text column by its guessed type and parse ``date_column`` as a date.
+
+    Text columns keep their value as landed; typed columns are cast from the
+    cleaned text, which is computed once per value in a projection beneath.
+    """
     types, layouts = guess_types(df, date_column)
+    trim = df.select(*df.columns, *[trimmed(F.col(c)).alias(f"_t_{c}") for c in df.columns])
+    marked = trim.select(
+        *df.columns,
+        *[F.when(F.col(f"_t_{c}").isin(*MISSING_MARKERS[1:]), F.lit(None).cast("string")).otherwise(F.col(f"_t_{c}")).alias(f"_t_{c}") for c in df.columns],
+    )
     out = []
     for c in df.columns:
+        t = F.col(f"_t_{c}")
         if c == date_column:
-            out.append(parse_date_layouts(_clean_text(c), layouts).alias(c))
+            out.append(parse_date_layouts(t, layouts).alias(c))
         elif types[c] == "string":
             out.append(F.col(c))
         else:
-            out.append(_clean_text(c).cast(types[c]).alias(c))
-    return df.select(*out)
+            out.append(t.cast(types[c]).alias(c))
+    return marked.select(*out)
