@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.functions.rounding import mean_rounded, percent_rounded
+from ordertrail.functions.rounding import percent_rounded, rounded_ratio
 from ordertrail.operators.quantiles import quantile_table
 from ordertrail.schema import NUMERIC_COLUMNS, TEXT_DIMENSIONS
 
@@ -56,12 +56,19 @@ def describe_numeric(clean: DataFrame, columns: list[str] | tuple[str, ...] = NU
     wide = clean.agg(*aggs)
     fields = {
         "count": [F.col(f"n{i}") for i in range(len(columns))],
-        "mean": [mean_rounded(f"s{i}", f"n{i}", 2, True, _scale(clean, c)) for i, c in enumerate(columns)],
+        # Sum and count shifted to integers by the column's scale; the exact
+        # mean is rounded once on the long rows rather than once per column.
+        "_num": [(F.col(f"s{i}") * F.lit(10 ** _scale(clean, c))).cast("decimal(38,0)") for i, c in enumerate(columns)],
+        "_den": [(F.col(f"n{i}") * F.lit(10 ** _scale(clean, c))).cast("decimal(38,0)") for i, c in enumerate(columns)],
         "std": [F.bround(f"sd{i}", 2) for i in range(len(columns))],
         "min": [F.bround(f"lo{i}", 2).cast("double") for i in range(len(columns))],
         "max": [F.bround(f"hi{i}", 2).cast("double") for i in range(len(columns))],
     }
-    summary = wide.select(_rows(columns, fields).alias("r")).select("r.*")
+    summary = (
+        wide.select(_rows(columns, fields).alias("r"))
+        .select("r.*")
+        .withColumn("mean", rounded_ratio("_num", "_den", 2, True))
+    )
     q = quantile_table(_long(clean, columns, "decimal(38,6)"), "value", [0.25, 0.5, 0.75], group="column_name")
     qwide = q.groupBy("column_name").agg(
         *[
