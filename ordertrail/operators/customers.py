@@ -477,3 +477,48 @@ def customer_mart(lines: DataFrame) -> DataFrame:
         tier.alias("loyalty_segment"),
         F.when(F.col("frequency") == 1, "one_time").otherwise("repeat").alias("customer_type"),
     )
+
+
+def customer_next_purchase_gap(lines: DataFrame) -> DataFrame:
+    """Per customer: distinct orders and the median and mean days between consecutive ones.
+
+    An order's day is its earliest valid line. Orders are taken in day order;
+    orders on the same day are 0 days apart. ``mean_gap_days`` (half-up, 2
+    places) is (last day - first day) / (orders - 1); ``median_gap_days``
+    interpolates between the middle two gaps. Both are null for a customer
+    with one order.
+
+    Orders are first reduced to one row per customer and day with its number
+    of orders, so the per-customer window holds at most one row per calendar
+    day: a customer with a third of all lines still fits one task. Each day
+    then contributes ``orders - 1`` gaps of 0 and one gap from the previous
+    day, fed to an exact, frequency-weighted median.
+    """
+    valid = _valid_customer_lines(lines).where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull())
+    orders = valid.groupBy("customer_id", "order_id").agg(F.min("order_date").alias("order_day"))
+    days = orders.groupBy("customer_id", "order_day").agg(F.count(F.lit(1)).alias("orders"))
+    previous = F.lag("order_day").over(Window.partitionBy("customer_id").orderBy("order_day"))
+    gaps = days.select("customer_id", "order_day", "orders", F.datediff("order_day", previous).alias("gap"))
+    weighted = gaps.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("gap"), (F.col("orders") - 1).alias("w"), F.col("orders").alias("n"), F.col("order_day").alias("day")),
+                F.struct(F.col("gap").alias("gap"), F.lit(1).cast("long").alias("w"), F.lit(0).cast("long").alias("n"), F.col("order_day").alias("day")),
+            )
+        ).alias("g"),
+    ).select("customer_id", "g.*")
+    per_customer = weighted.groupBy("customer_id").agg(
+        F.sum("n").alias("order_count"),
+        F.min("day").alias("first_order_date"),
+        F.max("day").alias("last_order_date"),
+        F.expr("percentile(gap, 0.5, w)").alias("median_gap_days"),
+    )
+    return per_customer.select(
+        "customer_id",
+        "order_count",
+        "first_order_date",
+        "last_order_date",
+        "median_gap_days",
+        rounded_ratio(F.datediff("last_order_date", "first_order_date"), F.col("order_count") - 1, 2).alias("mean_gap_days"),
+    )

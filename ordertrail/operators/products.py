@@ -211,3 +211,22 @@ def return_quality(lines: DataFrame) -> DataFrame:
         mean_rounded("_delivery", "_timed", 1, scale=2).alias("avg_delivery_days"),
         rating.alias("quality_rating"),
     ).orderBy(F.col("return_rate_pct").desc_nulls_last(), "category")
+
+
+def city_category_revenue(lines: DataFrame) -> DataFrame:
+    """Per city and category of valid lines: lines, distinct orders and customers, revenue.
+
+    The cross-tab behind a regional category chart. City and category text
+    is taken as exported; a missing city or category keeps its own row.
+    """
+    return (
+        _with_revenue(lines.where(is_valid_line()))
+        .groupBy("city", "category")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("customer_id").alias("unique_customers"),
+            F.sum("revenue").alias("total_revenue"),
+        )
+        .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_last(), F.col("category").asc_nulls_last())
+    )

@@ -100,3 +100,8 @@ def customer_mart(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Build and publish the customer table, replacing the previous version."""
     mart = customers.customer_mart(order_lines(spark, tables_dir))
     return publish_table(mart, root or table_root(spark), CUSTOMER_TABLE)
+
+
+def customer_next_purchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and mean days between consecutive distinct orders, per customer."""
+    return customers.customer_next_purchase_gap(order_lines(spark, tables_dir))

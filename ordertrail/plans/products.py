@@ -41,3 +41,8 @@ def top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Returns, revenue lost and a quality rating per category."""
     return products.return_quality(order_lines(spark, tables_dir))
+
+
+def city_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and customers per city and category of valid lines."""
+    return products.city_category_revenue(order_lines(spark, tables_dir))
