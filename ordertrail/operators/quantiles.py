@@ -17,7 +17,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.ranking import POSITION, TOTAL, with_positions
+from ordertrail.operators.ranking import POSITION, with_positions
 from ordertrail.session import ensure_checkpoint_dir
 
 _VALUE_TYPE = "decimal(38,6)"
@@ -46,7 +46,8 @@ def quantile_values(
         spans = placed.groupBy(group).agg(F.min(POSITION).alias("_start"), F.sum("_w").alias("_n")).collect()
         groups = {r[group]: (r["_start"], r["_n"]) for r in spans}
     else:
-        n = placed.select(F.max(TOTAL)).first()[0]
+        # The total is a sum over the stored counts; no need to run the ordering for it.
+        n = counts.agg(F.sum("_w")).first()[0]
         groups = {None: (0, n)} if n else {}
 
     wanted: dict[tuple[object, int], None] = {}
