@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, is_valid_line, month_start, with_revenue
-from ordertrail.functions.rounding import percent_rounded
+from ordertrail.functions.rounding import mean_rounded, percent_rounded
 
 # Width of a discount band, in percent.
 DISCOUNT_BAND_WIDTH = 10
@@ -111,3 +111,33 @@ def payment_return_rate_by_month(lines: DataFrame) -> DataFrame:
         percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
     ).orderBy(F.col("payment_method").asc_nulls_last(), F.col("month").asc_nulls_last())
 
+
+
+def state_delivery_performance(lines: DataFrame) -> DataFrame:
+    """Per state of valid lines: lines, mean and median delivery days, returns and return rate.
+
+    The mean (half-up, 2 places) and the exact median (interpolated between
+    the middle two values) are over lines with a delivery time, including
+    unusual values such as -1. The median's partial aggregate holds one
+    count per distinct delivery time, so a state with most of the lines
+    costs no more memory than a small one.
+    """
+    per_state = (
+        lines.where(is_valid_line())
+        .groupBy("state")
+        .agg(
+            *_return_figures(),
+            F.count("delivery_time").alias("timed_lines"),
+            F.sum("delivery_time").alias("_delivery"),
+            F.percentile(F.col("delivery_time"), 0.5).alias("median_delivery_days"),
+        )
+    )
+    return per_state.select(
+        "state",
+        "lines",
+        "timed_lines",
+        mean_rounded("_delivery", "timed_lines", 2, scale=2).alias("mean_delivery_days"),
+        "median_delivery_days",
+        "returned_lines",
+        percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
+    ).orderBy(F.col("state").asc_nulls_last())

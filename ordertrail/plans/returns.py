@@ -21,3 +21,8 @@ def delivery_time_return_link(spark: SparkSession, tables_dir: str) -> DataFrame
 def payment_return_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return rate per payment method and order month of valid lines."""
     return returns.payment_return_rate_by_month(order_lines(spark, tables_dir))
+
+
+def state_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median delivery days and return rate per state of valid lines."""
+    return returns.state_delivery_performance(order_lines(spark, tables_dir))

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertrail.operators import customers, products, returns
 from ordertrail.plans import customers as customer_jobs
@@ -17,6 +18,7 @@ JOBS = {
     "payment_return_rate_by_month": jobs.payment_return_rate_by_month,
     "city_category_revenue": product_jobs.city_category_revenue,
     "customer_next_purchase_gap": customer_jobs.customer_next_purchase_gap,
+    "state_delivery_performance": jobs.state_delivery_performance,
 }
 
 
@@ -118,3 +120,32 @@ def test_purchase_gaps_hot_customer(spark):
     assert out[9].median_gap_days == median
     assert out[9].mean_gap_days == round((days[-1] - days[0]) / (len(days) - 1), 2)
     assert (out[8].median_gap_days, out[8].mean_gap_days) == (14.0, 14.0)
+
+
+def test_state_delivery_against_brute_force(spark):
+    """A hot state with most lines, odd delivery times and stray flags, against a plain median."""
+    rows = []
+    for i in range(301):
+        rows.append(_line(i, delivery=str((i * 7) % 11 + (i % 2) * 0.5), flag=1 if i % 9 == 0 else 0))
+    rows += [
+        _line(1000, delivery="-1", flag=0), _line(1001, delivery=None, flag=1), _line(1002, delivery="9", flag=75),
+    ]
+    hot = rows[:]
+    rows += [_line(2000 + i, delivery=d) for i, d in enumerate(["2", "3"])]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    rows_for = {"MH": hot, "KA": rows[len(hot):]}
+    df = df.withColumn("state", F.when(F.col("order_id") >= 2000, F.lit("KA")).otherwise(F.col("state")))
+    out = {r.state: r for r in returns.state_delivery_performance(df).collect()}
+    assert set(out) == {"MH", "KA"}
+    for state, rs in rows_for.items():
+        valid = [r for r in rs if r[12] in (0, 1)]
+        times = sorted(float(r[11]) for r in valid if r[11] is not None)
+        mid = (len(times) - 1) / 2
+        median = (times[int(mid)] + times[int(mid + 0.5)]) / 2
+        got = out[state]
+        assert (got.lines, got.timed_lines) == (len(valid), len(times))
+        assert got.median_delivery_days == median
+        assert got.mean_delivery_days == float(
+            (sum(Decimal(str(t)) for t in times) / len(times)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        )
+        assert got.returned_lines == sum(1 for r in valid if r[12] == 1)
