@@ -141,3 +141,23 @@ def state_delivery_performance(lines: DataFrame) -> DataFrame:
         "returned_lines",
         percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
     ).orderBy(F.col("state").asc_nulls_last())
+
+
+def category_month_return_rate(lines: DataFrame) -> DataFrame:
+    """Per category and order month of valid lines: lines, returns, return rate and revenue lost."""
+    per_month = (
+        with_revenue(lines.where(is_valid_line()))
+        .groupBy("category", month_start("order_date").alias("month"))
+        .agg(
+            *_return_figures(),
+            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue"))).cast("bigint").alias("revenue_lost_to_returns"),
+        )
+    )
+    return per_month.select(
+        "category",
+        "month",
+        "lines",
+        "returned_lines",
+        percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
+        "revenue_lost_to_returns",
+    ).orderBy(F.col("category").asc_nulls_last(), F.col("month").asc_nulls_last())

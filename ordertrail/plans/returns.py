@@ -26,3 +26,8 @@ def payment_return_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFr
 def state_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and median delivery days and return rate per state of valid lines."""
     return returns.state_delivery_performance(order_lines(spark, tables_dir))
+
+
+def category_month_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return rate per category and order month of valid lines."""
+    return returns.category_month_return_rate(order_lines(spark, tables_dir))

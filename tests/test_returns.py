@@ -19,6 +19,7 @@ JOBS = {
     "city_category_revenue": product_jobs.city_category_revenue,
     "customer_next_purchase_gap": customer_jobs.customer_next_purchase_gap,
     "state_delivery_performance": jobs.state_delivery_performance,
+    "category_month_return_rate": jobs.category_month_return_rate,
 }
 
 
@@ -149,3 +150,15 @@ def test_state_delivery_against_brute_force(spark):
             (sum(Decimal(str(t)) for t in times) / len(times)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
         )
         assert got.returned_lines == sum(1 for r in valid if r[12] == 1)
+
+
+def test_category_months(spark):
+    rows = [
+        _line(1, month=1, flag=1), _line(2, month=1, day=31), _line(3, month=2, flag=75),
+        _line(4, month=2, flag=None), _line(5, month=3, flag=1, price="50", discount="10"),
+    ]
+    out = returns.category_month_return_rate(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
+    assert [tuple(r) for r in out] == [
+        ("Books", dt.date(2022, 1, 1), 2, 1, 50.0, 100),
+        ("Books", dt.date(2022, 3, 1), 1, 1, 100.0, 45),
+    ]
