@@ -1,9 +1,10 @@
-"""What moves returns: discount depth, delivery time and payment method.
+"""What moves returns: discount depth, delivery time, payment method, state and category.
 
 Each report is one aggregation of the valid lines (return flag 0 or 1) on a
 low-cardinality key (a discount band, a whole delivery day, a payment method
-and month), so Spark combines partial aggregates before the shuffle and sends
-one row per key and map partition; no key can make a group large.
+and month, a state, a category and month), so Spark combines partial
+aggregates before the shuffle and sends one row per key and map partition;
+no key can make a group large.
 """
 
 from __future__ import annotations
@@ -112,7 +113,6 @@ def payment_return_rate_by_month(lines: DataFrame) -> DataFrame:
     ).orderBy(F.col("payment_method").asc_nulls_last(), F.col("month").asc_nulls_last())
 
 
-
 def state_delivery_performance(lines: DataFrame) -> DataFrame:
     """Per state of valid lines: lines, mean and median delivery days, returns and return rate.
 
