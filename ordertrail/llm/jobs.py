@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm import compression_rules, language_id, mixing, quality_net, url_filter
+from ordertrail.llm import compression_rules, decontamination, language_id, mixing, ngram_join, quality_net, repeated_text, url_filter
 from ordertrail.llm.token_counts import count_tokens
 
 URL_RULES = [
@@ -33,6 +33,11 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_tokens(_table(spark, tables_dir, "documents"), tokenizer)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies: each document's class of similar texts and its number of links."""
+    return ngram_join.join_similar(_table(spark, tables_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document from a network trained on labelled ones; a fifth is held out to measure it."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
@@ -57,6 +62,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses if every passage that occurs twice goes."""
+    return repeated_text.removal_figures(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with passages of benchmark items, which would spoil an evaluation."""
+    return decontamination.find_copies(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the basic counts and the compression bands."""
     return compression_rules.judge_texts(_table(spark, tables_dir, "documents"))
