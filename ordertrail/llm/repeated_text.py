@@ -99,7 +99,8 @@ def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
     # The transform: the byte before each suffix. Going back by it keeps the order of rows with equal bytes.
-    before = text[order - 1]
+    before = text[order - 1].astype(np.int16)
+    before[place[0]] = -1  # The first suffix has no byte before it.
     back = place[order - 1]
     by_byte = np.argsort(before, kind="stable")
     same = before[by_byte[1:]] == before[by_byte[:-1]]
