@@ -28,9 +28,10 @@ from ordertrail.llm.work_tables import stored
 
 LENGTH = 400
 GRAM = 32
-# Bytes that are searched at once, and different stretches of one key beyond
+# Bytes that are searched at once, of texts that are read before their stretches are passed on, and different stretches of one key beyond
 # which its strings are compared one by one instead.
 BLOCK_BYTES = 1 << 20
+FLUSH_BYTES = 1 << 22
 CROWD = 10_000
 # UTF-8 has no such byte.
 _BETWEEN = 0xFF
@@ -201,11 +202,17 @@ def _cut(length: int) -> Callable:
 
 def _contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the wanted stretches of each text."""
+    columns = ["key", "content_hash", "n", "start", "stop"]
     for batch in batches:
-        for text, wanted in zip(batch["text"], batch["wanted"]):
-            data = text_bytes(text)
-            rows = [(w["key"], w["content_hash"], w["n"], data[w["start"] : w["stop"]].tobytes()) for w in wanted]
-            yield pd.DataFrame(rows, columns=["key", "content_hash", "n", "content"])
+        rows, size = [], 0
+        for text, *wanted in batch[["text", *columns]].itertuples(index=False, name=None):
+            data = text_bytes(text).tobytes()
+            rows += [(key, content_hash, n, data[start:stop]) for key, content_hash, n, start, stop in zip(*(x.tolist() for x in wanted))]
+            size += len(data)
+            if size > FLUSH_BYTES:
+                yield pd.DataFrame(rows, columns=["key", "content_hash", "n", "content"])
+                rows, size = [], 0
+        yield pd.DataFrame(rows, columns=["key", "content_hash", "n", "content"])
 
 
 def _strings(length: int) -> Callable:
@@ -213,11 +220,11 @@ def _strings(length: int) -> Callable:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, wanted in zip(batch["text"], batch["wanted"]):
-                hashes = StretchHashes(text_bytes(text)).of_length(length).view(np.int64)
-                for w in wanted:
-                    own = hashes[w["start"] : w["stop"] - length + 1]
-                    yield pd.DataFrame({"key": w["key"], "content_hash": w["content_hash"], "n": w["n"], "at": np.arange(len(own)), "string": own})
+            for row in batch.itertuples(index=False):
+                hashes = StretchHashes(text_bytes(row.text)).of_length(length).view(np.int64)
+                for key, content_hash, n, start, stop in zip(row.key, row.content_hash, row.n, row.start, row.stop):
+                    own = hashes[start : stop - length + 1]
+                    yield pd.DataFrame({"key": key, "content_hash": content_hash, "n": n, "at": np.arange(len(own)), "string": own})
 
     return run
 
@@ -253,7 +260,7 @@ def mark_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK
     each = F.struct("key", "content_hash", "n", "start", "stop")
     wanted = lambda crowded: texts.join(
         kinds.where("crowded" if crowded else "not crowded").groupBy("doc", "doc2").agg(F.collect_list(each).alias("wanted")), ["doc", "doc2"]
-    ).select("text", "wanted")
+    ).select("text", *[F.col("wanted")[c].alias(c) for c in ("key", "content_hash", "n", "start", "stop")])
 
     contents = wanted(False).mapInPandas(_contents, "key long, content_hash long, n long, content binary")
     searched = contents.repartition("key").sortWithinPartitions("key", "content_hash").mapInPandas(_search(length, block_bytes), "key long, content_hash long, spans array<int>")
