@@ -3,8 +3,8 @@
 WITH m AS (
     SELECT category, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS lines,
            count(*) FILTER (WHERE return_flag = 1) AS returned_lines,
-           CAST(sum(CAST(trunc(CAST(price AS DECIMAL(38, 2)) * quantity * (100 - discount) * 0.01) AS BIGINT))
-                FILTER (WHERE return_flag = 1) AS BIGINT) AS revenue_lost_to_returns
+           CAST(sum(CASE WHEN return_flag = 1 THEN CAST(trunc(CAST(price AS DECIMAL(38, 2)) * quantity * (100 - discount) * 0.01) AS BIGINT)
+                     ELSE 0 END) AS BIGINT) AS revenue_lost_to_returns
     FROM order_lines WHERE return_flag IN (0, 1)
     GROUP BY category, month
 )

@@ -86,6 +86,11 @@ def add_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", line_revenue().cast("bigint"))
 
 
+def complete_distinct_lines(lines: DataFrame) -> DataFrame:
+    """The cleaned lines before prices are capped: enough for reports that use neither price nor revenue."""
+    return distinct_lines(drop_incomplete(fill_price_median(lines.select(*LINE_COLUMNS))))
+
+
 @dataclass(frozen=True)
 class Cleaned:
     """Result of :func:`clean`: the analysis-ready lines and what cleaning did."""

@@ -6,7 +6,7 @@ WITH v AS (
     FROM order_lines WHERE return_flag IN (0, 1)
 ), d AS (
     SELECT delivery_days, count(*) AS lines, count(*) FILTER (WHERE return_flag = 1) AS returned_lines,
-           CAST(sum(revenue) FILTER (WHERE return_flag = 1) AS BIGINT) AS revenue_lost_to_returns
+           CAST(sum(CASE WHEN return_flag = 1 THEN revenue ELSE 0 END) AS BIGINT) AS revenue_lost_to_returns
     FROM v GROUP BY delivery_days
 )
 SELECT delivery_days, lines, returned_lines,

@@ -81,6 +81,13 @@ def rejected(typed: DataFrame) -> DataFrame:
     )
 
 
+def all_accepted(typed: DataFrame) -> DataFrame:
+    """All lines as typed order lines; reading one that does not parse fails, with its column and raw text."""
+    message = F.concat(F.lit("cannot read "), F.col("_fail_column"), F.lit(": "), F.col("_fail_value"))
+    checked = F.when(F.col("_fail_column").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return typed.where(checked).select(*LINE_COLUMNS)
+
+
 def feed_rejected_lines(feed: DataFrame) -> DataFrame:
     """Landed lines the typed load rejects (after collapsing copies)."""
     return rejected(type_lines(earliest_copies(feed)))

@@ -189,8 +189,8 @@ def return_quality(lines: DataFrame) -> DataFrame:
             F.count_distinct("order_id").alias("total_orders"),
             count_where(F.col("return_flag") == 1).alias("return_count"),
             F.count(F.lit(1)).alias("_lines"),
-            F.sum(F.when(F.col("return_flag") == 0, F.col("revenue"))).alias("net_revenue_kept"),
-            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue"))).alias("lost_revenue_to_returns"),
+            F.sum(F.when(F.col("return_flag") == 0, F.col("revenue")).otherwise(0)).alias("net_revenue_kept"),
+            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).alias("lost_revenue_to_returns"),
             F.sum("revenue").alias("_revenue"),
             F.sum("delivery_time").alias("_delivery"),
             F.count("delivery_time").alias("_timed"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, null_cells
 from ordertrail.functions.rounding import percent_rounded
-from ordertrail.operators.joins import broadcast_if_small
 from ordertrail.operators.ranking import with_row_number
 from ordertrail.schema import LINE_COLUMNS
 
@@ -69,7 +68,6 @@ def return_flag_audit(lines: DataFrame, suspect: int = 75) -> DataFrame:
     return (
         lines.where(F.col("return_flag") > 0)
         .select("return_flag", F.when(F.col("return_flag") == suspect, 1).otherwise(0).alias("result"))
-        .orderBy("return_flag")
     )
 
 
@@ -146,13 +144,12 @@ def keyed_lines(lines: DataFrame, key: str = "item_order_id") -> DataFrame:
     The numbering is one distributed sort (see :mod:`ordertrail.operators.ranking`).
     """
     ordered = [F.col(c).asc_nulls_first() for c in LINE_COLUMNS]
-    # Lines are the large table: always the distributed sort, never one task.
-    return with_row_number(lines.select(*LINE_COLUMNS), ordered, key, single_task_rows=0)
+    return with_row_number(lines.select(*LINE_COLUMNS), ordered, key)
 
 
 def unknown_product_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Product ids on order lines that the catalog does not list, with lines and orders."""
-    known = broadcast_if_small(catalog.select("product_id").distinct())
+    known = catalog.select("product_id").distinct()
     unknown = lines.where(F.col("product_id").isNotNull()).join(known, "product_id", "left_anti")
     return unknown.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders")
@@ -161,7 +158,7 @@ def unknown_product_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def catalog_category_conflicts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines whose category text differs (exactly) from their product's catalog category."""
-    cat = broadcast_if_small(catalog.select("product_id", F.col("category").alias("catalog_category")))
+    cat = catalog.select("product_id", F.col("category").alias("catalog_category"))
     return (
         lines.where(F.col("product_id").isNotNull() & F.col("category").isNotNull())
         .join(cat, "product_id")

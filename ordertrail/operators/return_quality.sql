@@ -6,8 +6,8 @@ WITH v AS (
 ), g AS (
     SELECT category, count(DISTINCT product_id) AS product_count, count(DISTINCT order_id) AS total_orders,
            count(*) FILTER (WHERE return_flag = 1) AS return_count, count(*) AS n_lines,
-           CAST(sum(revenue) FILTER (WHERE return_flag = 0) AS BIGINT) AS net_revenue_kept,
-           CAST(sum(revenue) FILTER (WHERE return_flag = 1) AS BIGINT) AS lost_revenue_to_returns,
+           CAST(sum(CASE WHEN return_flag = 0 THEN revenue ELSE 0 END) AS BIGINT) AS net_revenue_kept,
+           CAST(sum(CASE WHEN return_flag = 1 THEN revenue ELSE 0 END) AS BIGINT) AS lost_revenue_to_returns,
            CAST(sum(revenue) AS HUGEINT) AS total_rev,
            CAST(sum(delivery_time) * 100 AS HUGEINT) AS del100, count(delivery_time) AS timed
     FROM v GROUP BY category

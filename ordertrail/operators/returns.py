@@ -85,7 +85,7 @@ def delivery_time_return_link(lines: DataFrame) -> DataFrame:
         .groupBy(F.floor("delivery_time").cast("int").alias("delivery_days"))
         .agg(
             *_return_figures(),
-            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue"))).cast("bigint").alias("revenue_lost_to_returns"),
+            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).cast("bigint").alias("revenue_lost_to_returns"),
         )
     )
     return per_day.select(
@@ -150,7 +150,7 @@ def category_month_return_rate(lines: DataFrame) -> DataFrame:
         .groupBy("category", month_start("order_date").alias("month"))
         .agg(
             *_return_figures(),
-            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue"))).cast("bigint").alias("revenue_lost_to_returns"),
+            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).cast("bigint").alias("revenue_lost_to_returns"),
         )
     )
     return per_month.select(
@@ -161,3 +161,38 @@ def category_month_return_rate(lines: DataFrame) -> DataFrame:
         percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
         "revenue_lost_to_returns",
     ).orderBy(F.col("category").asc_nulls_last(), F.col("month").asc_nulls_last())
+
+
+# A product stands out with at least so many valid lines and so many times its category's return rate.
+HOTSPOT_MIN_LINES = 20
+HOTSPOT_TIMES = 2
+
+
+def product_return_hotspots(lines: DataFrame, catalog: DataFrame, min_lines: int = HOTSPOT_MIN_LINES, times: float = HOTSPOT_TIMES) -> DataFrame:
+    """Products that come back much more often than their category as a whole.
+
+    Over valid lines of catalog products, by the catalog's category: products
+    with at least ``min_lines`` lines whose return rate is at least ``times``
+    their category's. A category without returns has no hot spots. Revenue
+    lost is that of the returned lines.
+    """
+    per_product = (
+        with_revenue(lines.where(is_valid_line() & F.col("product_id").isNotNull()))
+        .groupBy("product_id")
+        .agg(*_return_figures(), F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).cast("bigint").alias("revenue_lost_to_returns"))
+        .join(catalog.select("product_id", "product_name", "category"), "product_id")
+    )
+    per_category = per_product.groupBy("category").agg(F.sum("lines").alias("_lines"), F.sum("returned_lines").alias("_returned"))
+    compared = per_product.join(per_category, "category")
+    # Both rates are compared as whole numbers of lines, without rounding.
+    above = F.col("returned_lines") * F.col("_lines") >= times * F.col("_returned") * F.col("lines")
+    return compared.where((F.col("lines") >= min_lines) & (F.col("returned_lines") > 0) & above).select(
+        "product_id",
+        "product_name",
+        "category",
+        "lines",
+        "returned_lines",
+        percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
+        percent_rounded("_returned", "_lines", 2).alias("category_return_rate_pct"),
+        "revenue_lost_to_returns",
+    )

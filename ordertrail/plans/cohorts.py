@@ -30,4 +30,4 @@ def cohort_retention_day_grain(spark: SparkSession, tables_dir: str) -> DataFram
 
 def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve-by-seven retention grid of the cleaned lines."""
-    return cohorts.cohort_retention_matrix(cleaning.clean_lines(order_lines(spark, tables_dir)))
+    return cohorts.cohort_retention_matrix(cleaning.complete_distinct_lines(order_lines(spark, tables_dir)))

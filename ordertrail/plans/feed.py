@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordertrail.functions.parsing import type_text_lines
 from ordertrail.operators import feed, trends
+from ordertrail.schema import LINE_COLUMNS
 from ordertrail.session import ensure_checkpoint_dir, table_root
+from ordertrail.sources.csv import read_csv_raw
 from ordertrail.sources.inference import infer_typed_lines
 from ordertrail.sources.sinks import publish_table
 from ordertrail.sources.tables import ORDER_FEED, order_feed
@@ -13,6 +19,12 @@ from ordertrail.streaming import feed_stream
 
 TYPED_TABLE = "typed_order_lines"
 QUARANTINE_TABLE = "order_lines_quarantine"
+CSV_TABLE = "csv_order_lines"
+CSV_QUARANTINE_TABLE = "csv_order_lines_quarantine"
+LOADED_TABLE = "loaded_order_lines"
+LOADED_QUARANTINE_TABLE = "loaded_order_lines_quarantine"
+# Landed files that one micro-batch reads at most.
+FILES_PER_BATCH = 64
 TREND_TABLE = "feed_monthly_revenue_trend"
 
 
@@ -55,6 +67,22 @@ def load_and_publish(spark: SparkSession, tables_dir: str, root: str | None = No
     return accepted, quarantined
 
 
+def load_csv(spark: SparkSession, path: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Type the order lines of a CSV export and publish them; return the table.
+
+    A line with a value that does not parse goes to the quarantine table, with
+    the column and its text. With ``strict`` it fails the load instead, and
+    nothing is published.
+    """
+    root = root or table_root(spark)
+    typed = type_text_lines(read_csv_raw(spark, path), [])
+    if strict:
+        return publish_table(feed.all_accepted(typed), root, CSV_TABLE)
+    bad = F.col("_fail_column").isNotNull()
+    publish_table(typed.where(bad).select(F.col("_fail_column").alias("column_name"), F.col("_fail_value").alias("raw_value"), *LINE_COLUMNS), root, CSV_QUARANTINE_TABLE)
+    return publish_table(typed.where(~bad).select(*LINE_COLUMNS), root, CSV_TABLE)
+
+
 def feed_load_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Publish the typed order-lines table from the landed lines; return it."""
     return load_and_publish(spark, tables_dir, root)[0]
@@ -68,11 +96,18 @@ def feed_monthly_revenue_trend(spark: SparkSession, tables_dir: str, root: str |
 
 
 def _stream_whole_feed(spark: SparkSession, tables_dir: str, root: str | None, name: str, monthly_totals: bool) -> str:
-    """Stream the landed-lines table to completion into a fresh run folder; return the folder."""
-    run = feed_stream.new_run_root(root or table_root(spark), name)
-    stream = feed_stream.read_landed_stream(spark, tables_dir, file_glob=f"{ORDER_FEED}.parquet")
+    """Stream the files of the landed-lines table that are new since the last call; return the output folder.
+
+    Output and checkpoint belong to the source table, so a call after a stop
+    goes on where the last one ended.
+    """
+    source = f"{tables_dir.rstrip('/')}/{ORDER_FEED}.parquet"
+    run = f"{root or table_root(spark)}/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    # As a pattern, the path fits a folder of files as well as a single file.
+    stream = feed_stream.read_landed_stream(spark, f"{tables_dir.rstrip('/')}/{ORDER_FEED}.{{parquet}}", max_files=FILES_PER_BATCH)
     query = feed_stream.start_feed_load(stream, run, f"{run}/_checkpoint", monthly_totals=monthly_totals)
     query.awaitTermination()
+    feed_stream.publish_outputs(spark, run, LOADED_TABLE, LOADED_QUARANTINE_TABLE)
     return run
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.operators import returns
-from ordertrail.sources.tables import order_lines
+from ordertrail.sources.tables import order_lines, product_catalog
 
 
 def discount_band_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,3 +31,8 @@ def state_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFram
 def category_month_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return rate per category and order month of valid lines."""
     return returns.category_month_return_rate(order_lines(spark, tables_dir))
+
+
+def product_return_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose return rate is well above their category's."""
+    return returns.product_return_hotspots(order_lines(spark, tables_dir), product_catalog(spark, tables_dir))

@@ -12,6 +12,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_lines(order_lines(spark, tables_dir))
 
 
+def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.complete_distinct_lines(order_lines(spark, tables_dir))
+
+
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive statistics of the numeric columns."""
     return stats.describe_numeric(_clean(spark, tables_dir))
@@ -24,7 +28,7 @@ def numeric_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categorical_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of each text dimension."""
-    return stats.categorical_cardinality(_clean(spark, tables_dir))
+    return stats.categorical_cardinality(_distinct(spark, tables_dir))
 
 
 def revenue_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,17 +43,17 @@ def numeric_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned lines per category."""
-    return stats.category_line_counts(_clean(spark, tables_dir))
+    return stats.category_line_counts(_distinct(spark, tables_dir))
 
 
 def payment_method_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned lines and share per payment method."""
-    return stats.payment_method_share(_clean(spark, tables_dir))
+    return stats.payment_method_share(_distinct(spark, tables_dir))
 
 
 def delivery_time_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned lines per delivery time."""
-    return stats.delivery_time_distribution(_clean(spark, tables_dir))
+    return stats.delivery_time_distribution(_distinct(spark, tables_dir))
 
 
 def monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ from ordertrail.sources.inference import infer_typed_lines
 
 
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
-    """The export's thirteen columns, by position, as text; the header line is skipped."""
-    return spark.read.csv(path, header=True, schema=RAW_LINE_SCHEMA, enforceSchema=True, mode="PERMISSIVE")
+    """The export's thirteen columns, by position, as text; the header line is skipped.
+
+    Values may be quoted, with quotes inside them doubled.
+    """
+    return spark.read.csv(path, header=True, schema=RAW_LINE_SCHEMA, enforceSchema=True, mode="PERMISSIVE", escape='"')
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Guessing column types and date formats from landed text.
 
 Exploration work reads an export without a declared schema: a column whose
-values all look like integers becomes an integer column, one whose values
-all look like numbers becomes a floating-point column, anything else stays
-text, and ``order_date`` is parsed with the date layouts found in the data.
+values nearly all look like integers becomes an integer column, one whose
+values nearly all look like numbers becomes a floating-point column, anything
+else stays text, and ``order_date`` is parsed with the date layouts found in the data.
 The guess is made from one aggregate pass (a few counts per column reach the
 driver); the typing itself is a projection.
 """
@@ -21,6 +21,9 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Share of a column's values that must fit a type; the others become null.
+MIN_SHARE = 0.9
+
 _INTEGER = r"^[+-]?[0-9]+$"
 _FLOAT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -46,14 +49,14 @@ def _cleaned(df: DataFrame) -> DataFrame:
 def guess_types(df: DataFrame, date_column: str = "order_date") -> tuple[dict[str, str], list[tuple[str, str | None]]]:
     """Per text column its guessed type, and the date layouts present, most frequent first.
 
-    Each value is cleaned once and classified once in a projection (0 missing,
-    1 integer, 2 other number, 3 text; for the date column the index of the
+    Each value is cleaned once and classified once in a projection (0 missing
+    or a repeated header, 1 integer, 2 other number or one too long for an integer, 3 text; for the date column the index of the
     first matching layout), so the single aggregate only counts small codes.
     """
     cols = [c for c in df.columns if c != date_column]
     clean = _cleaned(df)
     codes = [
-        F.when(F.col(c).isNull(), 0).when(F.col(c).rlike(_INTEGER), 1).when(F.col(c).rlike(_FLOAT), 2).otherwise(3).alias(c)
+        F.when(F.col(c).isNull() | (F.col(c) == c), 0).when(F.col(c).rlike(_INTEGER) & F.col(c).try_cast("bigint").isNotNull(), 1).when(F.col(c).rlike(_FLOAT), 2).otherwise(3).alias(c)
         for c in cols
     ]
     if date_column in df.columns:
@@ -71,9 +74,9 @@ def guess_types(df: DataFrame, date_column: str = "order_date") -> tuple[dict[st
     types = {}
     for i, c in enumerate(cols):
         n = row[f"n{i}"]
-        if n and row[f"i{i}"] == n:
+        if n and row[f"i{i}"] >= MIN_SHARE * n:
             types[c] = "bigint"
-        elif n and row[f"f{i}"] == n:
+        elif n and row[f"f{i}"] >= MIN_SHARE * n:
             types[c] = "double"
         else:
             types[c] = "string"
@@ -97,7 +100,7 @@ def infer_typed_lines(df: DataFrame, date_column: str = "order_date") -> DataFra
     """Type each text column by its guessed type and parse ``date_column`` as a date.
 
     Text columns keep their value as landed; typed columns are cast from the
-    cleaned text, which is computed once per value in a projection beneath.
+    cleaned text, null where it does not fit, which is computed once per value in a projection beneath.
     """
     types, layouts = guess_types(df, date_column)
     trim = df.select(*df.columns, *[trimmed(F.col(c)).alias(f"_t_{c}") for c in df.columns])
@@ -113,5 +116,6 @@ def infer_typed_lines(df: DataFrame, date_column: str = "order_date") -> DataFra
         elif types[c] == "string":
             out.append(F.col(c))
         else:
-            out.append(t.cast(types[c]).alias(c))
+            looks = t.rlike(_INTEGER if types[c] == "bigint" else _FLOAT)
+            out.append(F.when(looks, t.try_cast(types[c])).alias(c))
     return marked.select(*out)

@@ -25,14 +25,13 @@ def version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def point_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Make catalog table ``name`` read the files at ``path``; return the table."""
-    q = _quote(name)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {q}")
-    else:
-        spark.sql(f"CREATE TABLE {q} USING {fmt} LOCATION '{path}'")
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make catalog entry ``name`` read the files at ``path``; return the table.
+
+    The entry is a view over the folder, so columns, partitions and location
+    are replaced together, in one step.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
     return spark.table(name)
 
 
@@ -48,14 +47,8 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by and spark.read.schema(df.schema).parquet(path).isEmpty():
+        # Without rows there are no partitions, and no file that tells the columns.
+        path = version_path(root, name)
+        spark.createDataFrame([], df.schema).write.parquet(path)
     return point_table(spark, name, path)
-
-
-def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (a folder no one else writes) and read it back.
-
-    Used to cut a long lineage: later stages read the stored rows instead of
-    recomputing them.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

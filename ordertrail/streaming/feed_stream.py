@@ -26,6 +26,7 @@ batch load, whatever the batch boundaries.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,19 +35,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ordertrail.functions.columns import is_valid_line, line_revenue, month_start
 from ordertrail.operators import feed
 from ordertrail.schema import FEED_SCHEMA
-from ordertrail.sources.sinks import point_table, version_path
+from ordertrail.sources.sinks import point_table
 
 # The key history is partitioned by a hash bucket of the landing file name: a
 # re-sent file lands in the same bucket as its first delivery, so a batch reads
 # only the buckets of its own files. The bucket count bounds the partitions.
 FILE_BUCKETS = 128
 
-# Tasks that write one partition value of a partitioned output.
-WRITE_SPREAD = 8
-
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 KEYS = "landing_keys"
+KEY_SUMMARY = "landing_keys_until"
+KEY_SUMMARY_EVERY = 16
 MONTH_ORDERS = "month_orders"
 TOTALS = "monthly_totals"
 
@@ -96,10 +96,8 @@ class FeedBatchWriter:
 
     def _write(self, df: DataFrame, name: str, batch_id: int, partition_by: list[str] | None = None) -> None:
         if partition_by:
-            # A few tasks per partition value: few files per folder, and a hot
-            # value (a busy month) is still spread over WRITE_SPREAD tasks.
-            spread = F.pmod(F.xxhash64(*df.columns), F.lit(WRITE_SPREAD))
-            df = df.repartition(*partition_by, spread)
+            # Few files per folder; Spark splits a busy value, such as a month, by its size.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -107,11 +105,11 @@ class FeedBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = feed.earliest_copies(batch).withColumn("file_bucket", file_bucket()).persist()
-        history = _batches_before(spark, self.path(KEYS), batch_id)
+        copies = feed.earliest_copies(batch).withColumn("file_bucket", file_bucket()).persist()
+        firsts, history = copies, self._known_keys(spark, batch_id)
         if history is not None:
             # At most FILE_BUCKETS values reach the driver.
-            buckets = [r[0] for r in firsts.select("file_bucket").distinct().collect()]
+            buckets = [r[0] for r in copies.select("file_bucket").distinct().collect()]
             history = history.where(F.col("file_bucket").isin(buckets)).select(*feed.LANDING_KEY)
             firsts = firsts.join(history, list(feed.LANDING_KEY), "left_anti")
         typed = feed.type_lines(firsts.drop("file_bucket")).withColumn("file_bucket", file_bucket()).persist()
@@ -124,7 +122,27 @@ class FeedBatchWriter:
             self._write(typed.select(*feed.LANDING_KEY, "file_bucket"), KEYS, batch_id, ["file_bucket"])
         finally:
             typed.unpersist()
-            firsts.unpersist()
+            copies.unpersist()
+
+    def _known_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Keys of all earlier batches: the last summary, and one folder for each batch since.
+
+        Every :data:`KEY_SUMMARY_EVERY` batches, all keys so far are written
+        as one summary, so a batch never lists more than a few folders.
+        """
+        if not batch_id:
+            return None
+        schema = "base_file string, source_line int, file_bucket int"
+
+        def keys(start: int, stop: int) -> DataFrame:
+            paths = [f"{self.path(KEYS)}/batch_id={k}" for k in range(start, stop)]
+            paths += [f"{self.path(KEY_SUMMARY)}/batch_id={start}"] if start else []
+            return reduce(DataFrame.unionByName, [spark.read.schema(schema).parquet(p) for p in paths])
+
+        start = batch_id - batch_id % KEY_SUMMARY_EVERY
+        if start == batch_id:
+            self._write(keys(start - KEY_SUMMARY_EVERY, start), KEY_SUMMARY, start, ["file_bucket"])
+        return keys(start, batch_id)
 
     def _advance_totals(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
         valid = accepted.where(is_valid_line() & F.col("order_date").isNotNull())
@@ -205,6 +223,7 @@ def latest_monthly_totals(spark: SparkSession, out_root: str) -> DataFrame:
     return totals.where(F.col("batch_id") == last).select("month", "lines", "orders", "revenue")
 
 
-def new_run_root(base: str, name: str) -> str:
-    """A fresh output root for one streaming run."""
-    return version_path(base, name)
+def publish_outputs(spark: SparkSession, out_root: str, accepted_table: str, quarantine_table: str) -> None:
+    """Name the accepted and the rejected lines loaded so far as tables."""
+    for table, folder in ((accepted_table, ACCEPTED), (quarantine_table, QUARANTINE)):
+        point_table(spark, table, f"{out_root.rstrip('/')}/{folder}")

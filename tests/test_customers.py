@@ -2,8 +2,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertrail.operators import cohorts, customers
+from ordertrail.operators.ranking import with_positions
 from ordertrail.plans import cohorts as cohort_jobs
 from ordertrail.plans import customers as jobs
 from ordertrail.reference_sql import reference_sql
@@ -11,7 +13,7 @@ from ordertrail.schema import LINE_SCHEMA
 from tests.support import assert_matches_sql
 
 NAMES = [
-    "rfm_metrics", "rfm_ntile_segments", "rfm_segment_summary", "rfm_four_segments", "rfm_quantile_scores",
+    "rfm_four_segments", "rfm_quantile_scores",
     "rfm_quantile_segments", "rfm_quantile_summary", "top_customers", "top_customers_dense", "bottom_customers_dense",
     "customer_lifetime", "purchase_frequency_buckets", "repeat_vs_one_time", "loyalty_segments", "repeat_purchase_rate",
     "revenue_concentration",
@@ -31,11 +33,6 @@ def test_cohorts_match_sql(spark, sf_dir, odd_dir, name):
         assert_matches_sql(getattr(cohort_jobs, name)(spark, d), d, reference_sql(name))
 
 
-def test_customer_mart_published(spark, odd_dir, scratch):
-    df = jobs.customer_mart(spark, odd_dir, root=scratch)
-    assert_matches_sql(df, odd_dir, reference_sql("customer_mart"))
-
-
 def _line(customer, day, order, price="10", flag=0):
     return (order, customer, day, 1, "Books", Decimal(price), 1, Decimal("0"), "UPI", "A", "B", Decimal("1"), flag)
 
@@ -75,3 +72,44 @@ def test_quintiles_of_seven(spark):
     df = spark.createDataFrame(rows, LINE_SCHEMA)
     tiles = [r.m_score for r in sorted(customers.rfm_ntile_segments(df).collect(), key=lambda r: r.customer_id)]
     assert tiles == [1, 1, 2, 2, 3, 4, 5]
+
+
+def test_segments_by_hand(spark):
+    """Ten customers: customer c buys c times, the last time on day c, so r and f scores rise together."""
+    rows = [_line(c, dt.date(2022, 1, c), 100 * c + k, "10", 0) for c in range(1, 11) for k in range(c)]
+    # Customer 11 buys most often, but first of all; returned and unknown flags.
+    rows += [_line(11, dt.date(2021, 1, 1), 2000 + k, "1", 1) for k in range(20)] + [_line(12, dt.date(2022, 1, 20), 9, "5", 75)]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    metrics = {r.customer_id: (r.recency_days, r.frequency, r.monetary, r.months_active) for r in customers.rfm_metrics(df).collect()}
+    assert metrics[1] == (20, 1, 10, 1) and metrics[10] == (11, 10, 100, 1) and metrics[11] == (385, 20, 20, 1) and 12 not in metrics
+    segments = customers.rfm_ntile_segments(df)
+    found = {r.customer_id: (r.r_score, r.f_score, r.segment) for r in segments.collect()}
+    # Eleven customers in five tiles: 3, 2, 2, 2, 2.
+    assert found[11] == (1, 5, "Lost") and found[1] == (1, 1, "Need Attention") and found[10] == (5, 5, "Champion")
+    assert found[6] == (3, 3, "Loyal") and found[5] == (3, 2, "Need Attention") and found[4] == (2, 2, "Need Attention")
+    summary = {r.segment: r for r in customers.rfm_segment_summary(segments).collect()}
+    assert sum(r.customer_count for r in summary.values()) == 11
+    assert summary["Lost"].total_segment_revenue == 20 and summary["Lost"].avg_recency_days == 385.0
+    mart = {r.customer_id: r for r in customers.customer_mart(df).collect()}
+    assert {c: r.segment for c, r in mart.items()} == {c: x[2] for c, x in found.items()}
+    assert mart[1].customer_type == "one_time" and mart[10].customer_type == "repeat" and mart[11].cohort_month == dt.date(2021, 1, 1)
+
+
+@pytest.mark.parametrize("r,f,segment", [(5, 4, "Champion"), (3, 5, "Loyal"), (4, 1, "New Customer"), (2, 3, "At Risk"), (1, 5, "Lost"), (2, 2, "Need Attention"), (3, 1, "Need Attention")])
+def test_every_segment(spark, r, f, segment):
+    assert spark.range(1).select(customers.kpi_segment(F.lit(r), F.lit(f))).first()[0] == segment
+
+
+def test_positions_over_partitions(spark):
+    """Positions, weighted or not, with ties and nulls, against a sorted list."""
+    values = [(i, None if i % 7 == 0 else i % 5, i % 3) for i in range(200)]
+    df = spark.createDataFrame(values, "id int, v int, w int").repartition(5)
+    order = [F.col("v").asc_nulls_first(), F.col("id")]
+    expected = sorted(values, key=lambda x: (x[1] is not None, x[1] or 0, x[0]))
+    got = sorted(with_positions(df, order).collect(), key=lambda r: r._pos)
+    assert [r.id for r in got] == [x[0] for x in expected] and {r._total for r in got} == {200}
+    before, at = 0, {}
+    for i, _, w in expected:
+        at[i] = before
+        before += w
+    assert {r.id: r._pos for r in with_positions(df, order, "w").collect()} == at

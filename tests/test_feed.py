@@ -3,11 +3,13 @@ import os
 
 import pytest
 
-from ordertrail.operators import feed
+from ordertrail.operators import feed, trends
 from ordertrail.plans import feed as jobs
 from ordertrail.reference_sql import reference_sql
 from ordertrail.schema import FEED_SCHEMA
 from ordertrail.sources.csv import read_csv_inferred, read_csv_raw
+from ordertrail.sources.inference import infer_typed_lines
+from ordertrail.sources.sinks import publish_table
 from tests.support import assert_matches_sql
 
 NAMES = ["raw_text_lines", "feed_rejected_lines", "feed_redelivered_lines", "feed_line_key_duplicates"]
@@ -75,4 +77,40 @@ def test_csv_round_trip(spark, scratch):
 def test_inferred_typed_lines(spark, sf_dir):
     df = jobs.inferred_typed_lines(spark, sf_dir)
     assert df.count() == spark.read.parquet(os.path.join(sf_dir, "order_feed.parquet")).count()
-    assert dict(df.dtypes)["order_date"] == "date"
+    types = dict(df.dtypes)
+    assert types["order_date"] == "date" and types["category"] == "string"
+    assert all(types[c] in ("bigint", "double") for c in ("order_id", "customer_id", "product_id", "price", "quantity"))
+
+
+def test_csv_export_to_trend(spark, scratch):
+    path = os.path.join(scratch, "quoted.csv")
+    header = "order_id,customer_id,order_date,product_id,category,price,quantity,discount,payment_method,city,state,delivery_time,return_flag\n"
+    with open(path, "w") as f:
+        f.write(header + '1,2,05-03-22,3,"The ""Big"", Shop",10.50,2,0,UPI,"Pune, West",MH,3,0\n2,2,06-03-22,3,Books,12.00,1,0,UPI,Pune,MH,4,0\n')
+    lines = jobs.load_csv(spark, path, root=scratch, strict=True)
+    assert {r.category for r in lines.collect()} == {'The "Big", Shop', "Books"}
+    trend = trends.monthly_revenue_trend(lines).collect()
+    assert len(trend) == 1 and trend[0].month == dt.date(2022, 3, 1)
+    with open(path, "a") as f:
+        f.write("3,2,06-03-22,3,Books,N/A,1,0,UPI,Pune,MH,4,0\n")
+    with pytest.raises(Exception, match="cannot read price: N/A"):
+        jobs.load_csv(spark, path, root=scratch, strict=True)
+    assert jobs.load_csv(spark, path, root=scratch).count() == 2
+    assert [(r.column_name, r.raw_value) for r in spark.table(jobs.CSV_QUARANTINE_TABLE).collect()] == [("price", "N/A")]
+
+
+def test_guessed_types_ignore_headers_and_strays(spark):
+    values = [("1", "2.5", "x")] * 18 + [("id", "price", "name"), ("99999999999999999999", "N/A", "7")]
+    df = infer_typed_lines(spark.createDataFrame(values, "id string, price string, name string"))
+    assert dict(df.dtypes) == {"id": "bigint", "price": "double", "name": "string"}
+    rows = df.collect()
+    assert sum(r.id is None for r in rows) == 2 and sum(r.price == 2.5 for r in rows) == 18
+
+
+def test_republished_table_has_new_columns_and_partitions(spark, scratch):
+    first = spark.createDataFrame([(1, "a")], "id int, part string")
+    assert publish_table(first, scratch, "republished_lines", ["part"]).count() == 1
+    second = spark.createDataFrame([(1, "a", 2.0), (2, "b", 3.0)], "id int, part string, price double")
+    table = publish_table(second, scratch, "republished_lines", ["part"])
+    assert sorted((r.id, r.part, r.price) for r in table.collect()) == [(1, "a", 2.0), (2, "b", 3.0)]
+    assert set(publish_table(second.limit(0), scratch, "republished_lines", ["part"]).columns) == {"id", "part", "price"}

@@ -29,9 +29,9 @@ def test_matches_sql(spark, sf_dir, odd_dir, name):
         assert_matches_sql(JOBS[name](spark, d), d, reference_sql(name))
 
 
-def _line(order_id, customer_id=1, day=1, discount="0", delivery="2", flag=0, price="100", method="UPI", month=1):
+def _line(order_id, customer_id=1, day=1, discount="0", delivery="2", flag=0, price="100", method="UPI", month=1, product=1):
     return (
-        order_id, customer_id, dt.date(2022, month, day), 1, "Books", Decimal(price), 1,
+        order_id, customer_id, dt.date(2022, month, day), product, "Books", Decimal(price), 1,
         None if discount is None else Decimal(discount), method, "Pune", "MH",
         None if delivery is None else Decimal(delivery), flag,
     )
@@ -63,7 +63,7 @@ def test_delivery_days(spark):
         _line(4, delivery=None), _line(5, delivery="5", flag=None),
     ]
     out = returns.delivery_time_return_link(spark.createDataFrame(rows, LINE_SCHEMA)).collect()
-    assert [tuple(r) for r in out] == [(-1, 1, 1, 100.0, 100), (4, 2, 1, 50.0, 100), (None, 1, 0, 0.0, None)]
+    assert [tuple(r) for r in out] == [(-1, 1, 1, 100.0, 100), (4, 2, 1, 50.0, 100), (None, 1, 0, 0.0, 0)]
 
 
 def test_payment_months(spark):
@@ -162,3 +162,12 @@ def test_category_months(spark):
         ("Books", dt.date(2022, 1, 1), 2, 1, 50.0, 100),
         ("Books", dt.date(2022, 3, 1), 1, 1, 100.0, 45),
     ]
+
+
+def test_product_hotspots(spark):
+    lines = [_line(k, product=1, flag=int(k < 10)) for k in range(20)] + [_line(100 + k, product=2, flag=int(k < 2)) for k in range(80)]
+    lines += [_line(300 + k, product=3, flag=1) for k in range(5)]
+    catalog = spark.createDataFrame([(1, "Lamp", "Home"), (2, "Chair", "Home"), (3, "Pen", "Office")], "product_id long, product_name string, category string")
+    out = returns.product_return_hotspots(spark.createDataFrame(lines, LINE_SCHEMA), catalog).collect()
+    # Half of product 1 comes back, against 12 of 100 lines of its category; product 3 has too few lines.
+    assert [(r.product_id, r.return_rate_pct, r.category_return_rate_pct, r.revenue_lost_to_returns) for r in out] == [(1, 50.0, 12.0, 1000)]

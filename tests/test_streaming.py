@@ -58,3 +58,31 @@ def test_replayed_batch_is_not_double_counted(spark, odd_dir, scratch):
 def test_registered_streaming_jobs(spark, small_dir, scratch):
     assert_matches_sql(jobs.feed_incremental_load(spark, small_dir, root=scratch), small_dir, reference_sql("feed_load_publish"))
     assert_matches_sql(jobs.streaming_monthly_revenue(spark, small_dir, root=scratch), small_dir, reference_sql("streaming_monthly_revenue"))
+
+
+def test_load_of_a_folder_resumes(spark, odd_dir, scratch):
+    tables = os.path.join(scratch, "tables")
+    landing = os.path.join(tables, "order_feed.parquet")
+    staging = os.path.join(scratch, "staging")
+    os.makedirs(landing)
+    os.makedirs(staging)
+    files = _land_in_files(odd_dir, staging, 4)
+    for f in files[:2]:
+        os.rename(f, os.path.join(landing, os.path.basename(f)))
+    before = jobs.feed_incremental_load(spark, tables, root=scratch).count()
+    for f in files[2:]:
+        os.rename(f, os.path.join(landing, os.path.basename(f)))
+    after = jobs.feed_incremental_load(spark, tables, root=scratch)
+    assert 0 < before < after.count()
+    assert_matches_sql(after, odd_dir, reference_sql("feed_load_publish"))
+    assert spark.table(jobs.LOADED_TABLE).count() == after.count()
+
+
+def test_key_history_is_summed_up(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(feed_stream, "KEY_SUMMARY_EVERY", 2)
+    batch = spark.read.parquet(os.path.join(odd_dir, "order_feed.parquet"))
+    writer = feed_stream.FeedBatchWriter(os.path.join(scratch, "out"))
+    for k in range(5):
+        writer(batch, k)
+    assert_matches_sql(feed_stream.loaded_lines(spark, writer.out_root), odd_dir, reference_sql("feed_load_publish"))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
