@@ -237,8 +237,9 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, words: int = W
                 ngrams = ngram_set(text, words)
                 values = minhash(ngrams)
                 rows.append((set_key(ngrams), values.tobytes(), band_keys(values)) if len(ngrams) else (None, None, None))
-            out = pd.DataFrame(rows, columns=["node", "minhash", "bands"], index=batch.index)
-            yield pd.DataFrame({"id": batch["id"], "node": out["node"].astype("Int64"), "minhash": out["minhash"], "bands": out["bands"]})
+            node, values, bands = (list(x) for x in zip(*rows))
+            # A column of plain numbers would lose digits beside a null.
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "node": pd.array(node, "Int64"), "minhash": values, "bands": bands})
 
     schema = StructType().add("id", id_type).add("node", "long").add("minhash", "binary").add("bands", ArrayType(LongType()))
     sketches = stored(texts.mapInPandas(sketch, schema), "sketches")
