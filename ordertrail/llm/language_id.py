@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_NGRAMS = 300
+# N-grams that a task holds before it adds them up.
+HELD_NGRAMS = 1 << 20
 UNDETERMINED = "und"
 _SPACE = 32
 
@@ -86,14 +88,24 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            found = defaultdict(list)
-            for text, language in zip(batch["text"], batch["lang"]):
-                found[language].append(ngrams(text))
-            for language, parts in found.items():
+        waiting, size = defaultdict(list), 0
+
+        def add_up() -> None:
+            for language, parts in waiting.items():
                 parts += [totals[language]] if language in totals else []
                 grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
                 totals[language] = grams, np.bincount(at, weights=np.concatenate([c for _, c in parts])).astype(np.int64)
+            waiting.clear()
+
+        for batch in batches:
+            for text, language in zip(batch["text"], batch["lang"]):
+                found = ngrams(text)
+                waiting[language].append(found)
+                size += len(found[0])
+                if size > HELD_NGRAMS:
+                    add_up()
+                    size = 0
+        add_up()
         for language, (grams, counts) in totals.items():
             yield pd.DataFrame({"lang": language, "gram": grams.astype(np.int64), "n": counts})
 

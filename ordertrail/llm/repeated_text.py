@@ -28,11 +28,11 @@ from ordertrail.llm.work_tables import stored
 
 LENGTH = 400
 GRAM = 32
-# Bytes that are searched at once, of texts that are read before their stretches are passed on, and different stretches of one key beyond
-# which its strings are compared one by one instead.
+# Bytes that are searched at once, and bytes of texts that are read before their stretches are passed on.
 BLOCK_BYTES = 1 << 20
 FLUSH_BYTES = 1 << 22
-CROWD = 10_000
+# Different stretches of one key that are searched in one block, about 2 MB. The strings of larger keys are counted one by one.
+CROWD = 3000
 # UTF-8 has no such byte.
 _BETWEEN = 0xFF
 
