@@ -37,7 +37,7 @@ VALUES = 64
 BANDS = 12
 STEP = 8
 # Classes in a block of a crowded group.
-BLOCK = 1000
+BLOCK = 500
 # Rows that are compared at once, and n-grams whose occurrences are held side by side.
 BATCH = 4096
 COLUMNS = 4096

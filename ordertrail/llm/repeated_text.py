@@ -29,10 +29,12 @@ from ordertrail.llm.work_tables import stored
 LENGTH = 400
 GRAM = 32
 # Bytes that are searched at once, and bytes of texts that are read before their stretches are passed on.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 FLUSH_BYTES = 1 << 22
-# Different stretches of one key that are searched in one block, about 2 MB. The strings of larger keys are counted one by one.
-CROWD = 3000
+# Different stretches of one key that are searched in one block, about 1 MB. The strings of larger keys are counted one by one.
+CROWD = 2000
+# Intervals of the transform that are extended at once.
+INTERVALS = 1 << 16
 # UTF-8 has no such byte.
 _BETWEEN = 0xFF
 
@@ -105,24 +107,29 @@ def common_prefix_breaks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     back = place[order - 1]
     by_byte = np.argsort(before, kind="stable")
     same = before[by_byte[1:]] == before[by_byte[:-1]]
-    next_same, last_same = np.full(n, n), np.full(n, -1)
+    next_same, last_same = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     next_same[by_byte[:-1][same]] = by_byte[1:][same]
     last_same[by_byte[1:][same]] = by_byte[:-1][same]
+    del place, before, by_byte, same
 
     breaks = np.append(breaks, True)
     first = np.flatnonzero(breaks[:-1])
     last = np.append(first[1:], n) - 1
     while level < length and len(first):
-        # All rows of the intervals, with the ends of their own.
-        size = last - first + 1
-        starts = np.repeat(first, size)
-        rows = np.arange(len(starts)) - np.repeat(np.cumsum(size) - size, size) + starts
-        # In an interval, the rows with one byte before them go back to an interval.
-        first = np.sort(back[rows[last_same[rows] < starts]])
-        last = np.sort(back[rows[next_same[rows] > np.repeat(last, size)]])
-        fresh = ~breaks[last + 1]
-        first, last = first[fresh], last[fresh]
-        breaks[last + 1] = True
+        found = []
+        for k in range(0, len(first), INTERVALS):
+            low, high = first[k : k + INTERVALS], last[k : k + INTERVALS]
+            # All rows of the intervals, with the ends of their own.
+            size = high - low + 1
+            starts = np.repeat(low, size)
+            rows = np.arange(len(starts)) - np.repeat(np.cumsum(size) - size, size) + starts
+            # In an interval, the rows with one byte before them go back to an interval.
+            low = np.sort(back[rows[last_same[rows] < starts]])
+            high = np.sort(back[rows[next_same[rows] > np.repeat(high, size)]])
+            fresh = ~breaks[high + 1]
+            found.append((low[fresh], high[fresh]))
+            breaks[high[fresh] + 1] = True
+        first, last = (np.concatenate(x) for x in zip(*found))
         level += 1
     return order, breaks[:-1]
 
