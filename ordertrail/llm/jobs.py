@@ -41,8 +41,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document from a network trained on labelled ones; a fifth is held out to measure it."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", "quality").where(_fold(5) != 0), "doc_id")
-    scored = quality_net.score_texts(docs, quality_net.fit(known))
+    scored = quality_net.score_texts(docs, quality_net.fit(docs, labels.where(_fold(5) != 0)))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -119,20 +119,26 @@ def train(texts: list[str | None], labels: list[int], weights: list[float], epoc
     return net
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", per_label: int = 1500, max_bytes: int = 16_384) -> QualityNet:
+def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id", per_label: int = 1500, max_bytes: int = 16_384) -> QualityNet:
     """Train on a bounded sample: ``per_label`` texts of each label, each of at most ``max_bytes`` bytes.
 
     The texts are those with the lowest hash of their identifier, so a rerun
     trains the same network. Each is weighted by how many labelled texts its
     sample stands for, so scores keep the true share of good texts. Rows with
     a null text or a label other than 0 and 1 are left out; without any rows,
-    the untrained network is returned.
+    the untrained network is returned. Of texts and labels with one identifier,
+    the lowest counts.
     """
-    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    rows = rows.where(F.col("label").isin(0, 1) & (F.octet_length("text") <= max_bytes))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.octet_length("text") <= max_bytes)
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    # The sample is drawn without the texts, which are then fetched for it alone.
+    rows = known.groupBy("id").agg(F.min("label").alias("label")).join(texts.select("id"), "id", "left_semi")
     counts = dict(tuple(x) for x in rows.groupBy("label").count().collect())
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).orderBy("label", "place").collect()
+    drawn = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    # At most two times per_label rows.
+    found = texts.join(F.broadcast(drawn), "id").groupBy("label", "place").agg(F.min("text").alias("text"))
+    sample = sorted(found.collect(), key=lambda x: (x.label, x.place))
     total = sum(counts.values())
     taken = {k: min(n, per_label) for k, n in counts.items()}
     weights = [counts[x.label] / total * len(sample) / taken[x.label] for x in sample]

@@ -9,7 +9,7 @@ def test_separates_held_out_texts(spark):
     bad = lambda: " ".join(draw.choice(["$$$", "BUY!!", "click", "###", "free%%"]) for _ in range(60))
     rows = [(k, good() if k % 2 else bad(), k % 2) for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scored = score_texts(docs, fit(docs.where("doc_id < 300"))).where("doc_id >= 300").collect()
+    scored = score_texts(docs, fit(docs, docs.where("doc_id < 300"))).where("doc_id >= 300").collect()
     assert sum((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scored) >= 98
     assert all(0 <= r.score <= 1 for r in scored)
 

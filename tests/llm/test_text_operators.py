@@ -22,7 +22,7 @@ def tokens(docs):
 
 def quality(docs):
     labelled = docs.withColumn("quality", docs["doc_id"] % 2)
-    return quality_net.score_texts(docs, quality_net.fit(labelled))
+    return quality_net.score_texts(docs, quality_net.fit(docs, labelled))
 
 
 OPERATORS = {
