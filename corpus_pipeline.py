@@ -13,6 +13,16 @@ from ordertrail.llm import decontamination, language_id, mixing, ngram_join, rep
 from ordertrail.llm.work_tables import stored
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with its ``text`` and a ``name`` that only rows of equal identifier and text share.
+
+    Identifiers alone don't tell documents apart, as they can be null or
+    repeated. Names sort by identifier, nulls last.
+    """
+    parts = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("none")), F.hex(F.xxhash64("text")), F.hex(F.xxhash64(F.lit(1), "text"))
+    return docs.select(F.struct("*").alias("row"), "text", F.concat_ws("-", *parts).alias("name"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; texts that have a language keep their row."""
     profiles = language_id.fit_profiles(docs)
@@ -20,14 +30,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of similar texts, that with the lowest identifier."""
-    classes = ngram_join.join_similar(docs)
-    # Other rows of a class, repeated ones included, go. Rows without an identifier can't be told apart, and stay.
-    others = classes.where("n_links > 0 and doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    """Keep one document of each class of similar texts, that with the lowest identifier; of repeated rows one stays."""
+    named = _named(docs)
+    classes = ngram_join.join_similar(named, id_col="name")
+    others = classes.where("n_links > 0 and name <> class_id").select("name").distinct()
+    return named.select("name", "row").dropDuplicates(["name"]).join(others, "name", "left_anti").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +46,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 def without_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that have a copy of a benchmark item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.find_copies(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    named = _named(docs)
+    found = decontamination.find_copies(named, items, id_col="name").select("name").distinct()
+    return named.join(found, "name", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -74,26 +74,13 @@ def apportion(parts: DataFrame, group: list[str], weight: str, seats: str, order
     return out.select(*parts.columns, name)
 
 
-def mix_sources(
-    docs: DataFrame,
-    seed: int = 17,
-    block_words: int = BLOCK_WORDS,
-    shard_docs: int = SHARD_DOCS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted (``taken``).
-
-    ``size`` is the document's number of words, 0 for null and empty texts,
-    which are never taken. ``source_size`` and ``target`` are those of its
-    source; rows without a source form one of their own. In each shard at most
-    one document is taken in part.
-    """
+def _taken_words(docs: DataFrame, row: Column, seed: int = 17, block_words: int = BLOCK_WORDS, shard_docs: int = SHARD_DOCS, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``row`` of each document with its ``size``, the ``source_size`` and ``target`` of its source, and the words ``taken``."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     shards = max(1, ceil(docs.count() / shard_docs))
-    shard: Column = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(shards))
-    sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"), shard.alias("shard"))
+    # Identifiers can be null or repeated, so the text takes part in the draw.
+    draw = lambda k: F.xxhash64(F.lit(seed + k), F.col(id_col), F.col(text_col))
+    sized = docs.select(row.alias("row"), F.col(source_col).alias("source"), size.alias("size"), F.pmod(draw(0), F.lit(shards)).alias("shard"), draw(1).alias("draw"))
 
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
     sources = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")))
@@ -103,16 +90,30 @@ def mix_sources(
     quotas = quotas.select("c.source", "shard", "cell_size", "source_size", "target", "quota")
     quotas = apportion(quotas, ["source"], "cell_size", "quota", ["shard"], "cell_quota")
     words = F.least(F.col("cell_quota") * block_words, F.col("cell_size") * MAX_REPEATS)
-    quotas = quotas.select(F.col("source").alias("q_source"), F.col("shard").alias("q_shard"), "cell_size", "source_size", "target", words.alias("words"))
 
-    same = F.col("source").eqNullSafe(F.col("q_source")) & (F.col("shard") == F.col("q_shard"))
-    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), F.col("id")), "id")
-    before = F.coalesce(F.sum("size").over(seeded.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Without nulls, the join can use the order that the window has put the rows in.
+    cell = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("cell")
+    quotas = quotas.select(cell, "shard", "cell_size", "source_size", "target", words.alias("words"))
+    seeded = Window.partitionBy("cell", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = sized.select(cell, "shard", "draw", "size", "row").withColumn("before", F.coalesce(F.sum("size").over(seeded), F.lit(0)))
     repeats = F.when(F.col("cell_size") > 0, F.floor(F.col("words") / F.col("cell_size"))).otherwise(0)
-    placed = sized.join(quotas, same).withColumns({"before": before, "repeats": repeats})
+    placed = ordered.join(quotas, ["cell", "shard"]).withColumn("repeats", repeats)
     rest = F.col("words") - F.col("repeats") * F.col("cell_size") - F.col("before")
     taken = F.col("repeats") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select(F.col("id").alias(id_col), "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("row", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """How many words the mix takes of each document, repeats counted (``taken``).
+
+    ``size`` is the document's number of words, 0 for null and empty texts,
+    which are never taken. ``source_size`` and ``target`` are those of its
+    source; rows without a source form one of their own. In each shard at most
+    one document is taken in part. Options are ``seed``, ``block_words``,
+    ``shard_docs``, ``text_col`` and ``source_col``.
+    """
+    taken = _taken_words(docs, F.struct(F.col(id_col).alias("id")), id_col=id_col, **options)
+    return taken.select(F.col("row.id").alias(id_col), "size", "source_size", "target", "taken")
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -120,15 +121,18 @@ def first_words(text: Column, n: Column) -> Column:
     return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), n), "")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The rows of the mix: each document as often as it is taken, the last time in part if the quota ends there.
 
-    Keeps the columns of ``docs`` and adds ``repeat``, which counts a document's copies from 0.
+    Keeps the columns of ``docs`` and adds ``repeat``, which counts a
+    document's copies from 0 and replaces a column of that name. Rows with a
+    null or repeated identifier are documents like all others. Takes the
+    options of :func:`mix_sources`.
     """
-    taken = mix_sources(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-    taken = taken.select(F.col(id_col).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_taken") / F.col("_size")) - 1)
-    rows = docs.join(taken, F.col(id_col) == F.col("_id")).withColumn("repeat", F.explode(copies))
-    left = F.col("_taken") - F.col("repeat") * F.col("_size")
-    text = F.when(left >= F.col("_size"), F.col(text_col)).otherwise(first_words(F.col(text_col), left.cast("int")))
-    return rows.withColumn(text_col, text).select(*docs.columns, "repeat")
+    taken = _taken_words(docs, F.struct("*"), text_col=text_col, **options).where("taken > 0")
+    copies = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)
+    rows = taken.withColumn("repeat", F.explode(copies))
+    left, whole = F.col("taken") - F.col("repeat") * F.col("size"), F.col("row")[text_col]
+    text = F.when(left >= F.col("size"), whole).otherwise(first_words(whole, left.cast("int")))
+    kept = [c for c in docs.columns if c.lower() != "repeat"]
+    return rows.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in kept], "repeat")

@@ -264,7 +264,9 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, words: int = W
             yield pd.DataFrame({"node": pd.array([set_key(x) for x in sets], "Int64"), "ngrams": [x.tobytes() for x in sets]})
 
     wanted = candidates.select("node").distinct().join(classes.select("node", "first_id", "copies"), "node")
-    sets = texts.join(wanted.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").mapInPandas(ngrams_of, "node long, ngrams binary")
+    # A class can be one of rows without an identifier alone.
+    first = wanted.select("first_id").distinct()
+    sets = texts.join(first, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").mapInPandas(ngrams_of, "node long, ngrams binary")
     sets = sets.join(wanted.select("node", "copies"), "node").dropDuplicates(["node"])
     complete = candidates.join(sets, "node").repartition(*_PART).sortWithinPartitions(*_PART)
     links = stored(complete.mapInPandas(_verified(needed, similarity), "node long, links long, near long"), "links")

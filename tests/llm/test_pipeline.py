@@ -20,3 +20,24 @@ def test_every_stage_takes_effect(spark, scratch):
     assert set(kept[0]) == set(texts) - {7, 8} and set(kept[1]) == set(kept[0]) - {3} and set(kept[2]) == set(kept[1]) and set(kept[3]) == set(kept[2]) - {6}
     assert passage[10:-10] not in kept[2][4] and kept[2][1] == texts[1]
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} <= set(kept[3])
+
+
+def test_rows_with_null_or_repeated_identifiers_are_judged_by_themselves(spark, scratch):
+    draw = random.Random(4)
+    prose = lambda n: " ".join("".join(draw.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    item, copy = prose(20), prose(79)
+    clean = [prose(60) for _ in range(4)]
+    rows = [(1, copy + " once"), (5, copy + " more"), (5, clean[0]), (None, clean[1]), (None, copy + " again"), (7, clean[2]), (7, clean[2]), (8, clean[3])]
+    schema = "doc_id long, text string, repeat int, name string, row int"
+    docs = spark.createDataFrame([(*r, 1, "x", 2) for r in rows], schema)
+    single = corpus_pipeline.one_of_near_copies(spark, docs, scratch)
+    texts = [r.text for r in single.collect()]
+    assert single.columns == docs.columns and sorted(texts) == sorted([copy + " once", *clean])
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    leaked = spark.createDataFrame([(None, item + " end", 1, "x", 2), (8, item, 1, "x", 2)], schema)
+    kept = corpus_pipeline.without_benchmark_copies(spark, single.unionByName(leaked), scratch)
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+    mixed = corpus_pipeline.mixed_sources(spark, kept.unionByName(kept).selectExpr("*", "'a' as source"), scratch)
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts * 2)
