@@ -27,6 +27,8 @@ CHUNK = 256
 STEP = 192
 # Chunks that are held in memory at once, however long the text is.
 BLOCK = 512
+# Parts of a label's texts from which the training sample is drawn.
+PARTS = 256
 
 
 @dataclass
@@ -134,8 +136,11 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: s
     # The sample is drawn without the texts, which are then fetched for it alone.
     rows = known.groupBy("id").agg(F.min("label").alias("label")).join(texts.select("id"), "id", "left_semi")
     counts = dict(tuple(x) for x in rows.groupBy("label").count().collect())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    drawn = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
+    drawn = rows
+    # First in parts, so that no task sorts all identifiers of a label.
+    for group in (["label", F.pmod(F.xxhash64("id"), F.lit(PARTS))], ["label"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        drawn = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
     # At most two times per_label rows.
     found = texts.join(F.broadcast(drawn), "id").groupBy("label", "place").agg(F.min("text").alias("text"))
     sample = sorted(found.collect(), key=lambda x: (x.label, x.place))
