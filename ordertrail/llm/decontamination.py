@@ -1,8 +1,9 @@
 """Finding passages of benchmark items in training texts, also edited or paraphrased ones.
 
-Rare n-grams of an item are the seeds: where a text has one, the passage around
-it is aligned with the whole item by the Smith-Waterman method, word by word.
-Words are compared in lower case and without ASCII punctuation.
+An item's n-grams are the seeds: where a text has one, the passage around it is
+aligned with the whole item by the Smith-Waterman method, word by word. Only
+passages that lack too many of the item's words to reach the wanted score are
+passed over. Words are compared in lower case and without ASCII punctuation.
 
 The items are sent to the tasks that read the texts, in blocks of bounded size,
 so the texts are never shuffled and a passage in very many texts is no burden.
@@ -11,7 +12,7 @@ so the texts are never shuffled and a passage in very many texts is no burden.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
@@ -59,18 +60,6 @@ class Items:
         place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(x)) for x in grams]])
         return cls(ids, words, every[order], item[order], place[order])
 
-    def rare(self, texts_with: np.ndarray) -> Items:
-        """Keep the rarer half of each item's n-grams as seeds, those at the median included.
-
-        What is rare depends on the item alone, so an item that very many texts
-        copy keeps its seeds.
-        """
-        if not len(self.grams):
-            return self
-        middle = pd.Series(texts_with).groupby(self.item).transform("median").to_numpy()
-        keep = texts_with <= middle
-        return replace(self, grams=self.grams[keep], item=self.item[keep], place=self.place[keep])
-
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of ``words`` and rows of ``grams`` that are equal."""
         if len(words) < SEED_WORDS or not len(self.grams):
@@ -105,6 +94,27 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, end
 
 
+def highest_scores(words: np.ndarray, items: list[np.ndarray], start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """What aligning each item with its passage ``words[start:end]`` can score at most.
+
+    An item's word that the passage lacks can't match, wherever it stands.
+    """
+    n, sizes = len(words), np.array([len(x) for x in items])
+    known, code = np.unique(words, return_inverse=True)
+    places = np.sort(code * n + np.arange(n))
+    wanted, row = np.concatenate(items), np.repeat(np.arange(len(items)), sizes)
+    code = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    after = np.searchsorted(places, code * n + start[row])
+    there = (known[code] == wanted) & (after < n)
+    there &= places[np.minimum(after, n - 1)] < code * n + np.minimum(end, n)[row]
+    gain = np.where(there, MATCH, max(MISMATCH, GAP))
+    total = np.cumsum(gain)
+    # The lowest sum before each word, of its own item only: each item's sums are moved below all earlier ones.
+    apart = row * 2.0 * (len(wanted) + 1)
+    lowest = np.minimum.accumulate(total - gain - apart) + apart
+    return np.maximum(np.maximum.reduceat(total - lowest, np.cumsum(sizes) - sizes), 0)
+
+
 def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
     out = np.full((len(rows), max(map(len, rows))), fill, np.uint64)
     for k, row in enumerate(rows):
@@ -117,20 +127,29 @@ def copies_in(words: np.ndarray, items: Items, min_score: float = MIN_SCORE) ->
     at, gram = items.hits(words)
     if not len(at):
         return {}
+    lengths = np.array([len(x) for x in items.words])
+
+    def promising(item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return highest_scores(words, [items.words[i] for i in item], start, end) / (MATCH * lengths[item]) >= min_score
+
     item, begin = items.item[gram], at - items.place[gram]
+    # Most items that only share a phrase with the text are ruled out by the text as a whole.
+    shared = np.unique(item)
+    near = np.isin(item, shared[promising(shared, np.zeros_like(shared), np.full_like(shared, len(words)))])
+    if not near.any():
+        return {}
+    item, begin = item[near], begin[near]
     order = np.lexsort((begin, item))
     item, begin = item[order], begin[order]
-    sizes = np.array([len(items.words[i]) for i in item])
+    sizes = lengths[item]
     slack = sizes // 4 + 2
     # Seeds that would put the item's start at about the same word belong to one passage.
     new = np.concatenate(([True], (item[1:] != item[:-1]) | (np.diff(begin) > slack[1:])))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(new)) - 1
-    spans = sorted(
-        (int(begin[b] + sizes[b] + slack[b]) - start, start, int(item[a]))
-        for a, b in zip(first, last)
-        for start in [max(0, int(begin[a] - slack[a]))]
-    )
+    start, end = np.maximum(0, begin[first] - slack[first]), begin[last] + sizes[last] + slack[last]
+    keep = promising(item[first], start, end)
+    spans = sorted(zip((end - start)[keep].tolist(), start[keep].tolist(), item[first][keep].tolist()))
     found: dict[int, tuple[float, int, int]] = {}
     while spans:
         # The widest passages first, as many as fit.
@@ -148,20 +167,6 @@ def copies_in(words: np.ndarray, items: Items, min_score: float = MIN_SCORE) ->
     return found
 
 
-def _text_counts(items: Items) -> Callable:
-    """How many texts of a task have each n-gram."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(items.hits(plain_words(text))[1])] += 1
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": seen, "n": total[seen]})
-
-    return run
-
-
 def _copies(items: Items, min_score: float) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -177,8 +182,8 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     ``score`` is the alignment's share of the score of a verbatim copy, and
     ``first_word`` and ``last_word`` tell where the best copy lies. Null and
     empty texts and items shorter than three words match nothing. Repeated rows
-    each get their own result. The texts are read twice for each
-    ``block_bytes`` of items.
+    each get their own result. The texts are read once for each ``block_bytes``
+    of items.
     """
     items = items.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
@@ -189,9 +194,5 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     for k in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k).orderBy("id", "text").collect()
         block = Items.of([x.id for x in rows], [x.text for x in rows])
-        counts = texts.mapInPandas(_text_counts(block), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-        texts_with = np.zeros(len(block.grams), np.int64)
-        for x in counts:
-            texts_with[x.gram] = x.n
-        parts.append(texts.mapInPandas(_copies(block.rare(texts_with), min_score), schema))
+        parts.append(texts.mapInPandas(_copies(block, min_score), schema))
     return reduce(DataFrame.unionByName, parts).withColumnRenamed("id", id_col)

@@ -1,6 +1,8 @@
 import random
 
-from ordertrail.llm.decontamination import find_copies
+import numpy as np
+
+from ordertrail.llm.decontamination import align, find_copies, highest_scores
 
 
 def test_finds_verbatim_and_edited_copies_only(spark):
@@ -34,3 +36,25 @@ def test_items_in_most_texts_are_found(spark):
     item = "seven grey geese fly low over the old stone bridge at dawn"
     docs = spark.createDataFrame([(k, f"start {k} {item} end {k}") for k in range(300)], "doc_id long, text string")
     assert find_copies(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 300
+
+
+def test_a_copy_with_every_fifth_word_replaced_is_found(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = " ".join("other" if k % 5 == 4 else x for k, x in enumerate(item))
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for others in ([], [" ".join(item)] * 3):
+        docs = spark.createDataFrame(list(enumerate([f"start {edited} end", *others])), "doc_id long, text string")
+        found = {r.doc_id: (r.score, r.first_word, r.last_word) for r in find_copies(docs, bench).collect()}
+        assert set(found) == set(range(1 + len(others)))
+        # 32 words match, with 7 others between them.
+        assert found[0] == ((32 - 7 / 2) / 40, 1, 39)
+
+
+def test_no_passage_that_reaches_the_score_is_passed_over():
+    draw = np.random.default_rng(3)
+    for _ in range(200):
+        words, items = draw.integers(9, size=60).astype(np.uint64), [draw.integers(12, size=n).astype(np.uint64) for n in (5, 9, 20)]
+        start = draw.integers(50, size=3)
+        end = start + draw.integers(1, 30, size=3)
+        most = highest_scores(words, items, start, end)
+        assert all(align(x[None], words[None, a:b])[0][0] <= m <= len(x) for x, a, b, m in zip(items, start, end, most))
