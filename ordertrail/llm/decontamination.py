@@ -28,6 +28,8 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 # Share of the score of a verbatim copy from which a passage counts as a copy.
 MIN_SCORE = 0.6
+# Matching words whose score makes a passage a copy however long the item is.
+MIN_WORDS = 50
 # Bytes of items that are looked for at once.
 BLOCK_BYTES = 1 << 23
 # Cells of alignments that are filled side by side.
@@ -122,6 +124,10 @@ def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
     return out
 
 
+def _is_copy(score: np.ndarray, lengths: np.ndarray, min_score: float) -> np.ndarray:
+    return (score / (MATCH * lengths) >= min_score) | (score >= MATCH * MIN_WORDS)
+
+
 def copies_in(words: np.ndarray, items: Items, min_score: float = MIN_SCORE) -> dict[int, tuple[float, int, int]]:
     """Score, first and last word of the best copy of each item that ``words`` has."""
     at, gram = items.hits(words)
@@ -130,7 +136,7 @@ def copies_in(words: np.ndarray, items: Items, min_score: float = MIN_SCORE) ->
     lengths = np.array([len(x) for x in items.words])
 
     def promising(item: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return highest_scores(words, [items.words[i] for i in item], start, end) / (MATCH * lengths[item]) >= min_score
+        return _is_copy(highest_scores(words, [items.words[i] for i in item], start, end), lengths[item], min_score)
 
     item, begin = items.item[gram], at - items.place[gram]
     # Most items that only share a phrase with the text are ruled out by the text as a whole.
@@ -157,8 +163,9 @@ def copies_in(words: np.ndarray, items: Items, min_score: float = MIN_SCORE) ->
         del spans[-len(part) :]
         own, passages = _padded([items.words[i] for _, _, i in part], 0), _padded([words[s : s + w] for w, s, _ in part], 1)
         score, end = align(own, passages)
-        share = score / np.array([MATCH * len(items.words[i]) for _, _, i in part])
-        for k in np.flatnonzero(share >= min_score):
+        own_lengths = lengths[[i for _, _, i in part]]
+        share = score / (MATCH * own_lengths)
+        for k in np.flatnonzero(_is_copy(score, own_lengths, min_score)):
             _, start, i = part[k]
             if share[k] > found.get(i, (0,))[0]:
                 # Backward from the end, the same alignment ends where it started.
@@ -180,7 +187,9 @@ def find_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     """One row for each document and benchmark item that it has a copy of.
 
     ``score`` is the alignment's share of the score of a verbatim copy, and
-    ``first_word`` and ``last_word`` tell where the best copy lies. Null and
+    ``first_word`` and ``last_word`` tell where the best copy lies. A passage is
+    a copy from ``min_score`` on, and also below it if it scores as much as
+    ``MIN_WORDS`` matching words, so a long part of a long item counts. Null and
     empty texts and items shorter than three words match nothing. Repeated rows
     each get their own result. The texts are read once for each ``block_bytes``
     of items.

@@ -50,6 +50,13 @@ def test_a_copy_with_every_fifth_word_replaced_is_found(spark):
         assert found[0] == ((32 - 7 / 2) / 40, 1, 39)
 
 
+def test_a_long_part_of_a_long_item_is_a_copy(spark):
+    item = [f"w{k}" for k in range(500)]
+    docs = spark.createDataFrame([(1, " ".join(["start", *item[100:300], "end"])), (2, " ".join(item[100:140]))], "doc_id long, text string")
+    found = find_copies(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.score, r.first_word, r.last_word) for r in found] == [(1, 200 / 500, 1, 200)]
+
+
 def test_no_passage_that_reaches_the_score_is_passed_over():
     draw = np.random.default_rng(3)
     for _ in range(200):
