@@ -2,16 +2,16 @@
 
 The words of the mix are dealt out in blocks of equal size. Each source gets
 blocks by the Sainte-Lague method: the next block always goes to the highest
-quotient target / (2 * blocks so far + 1). A source's documents lie in shards,
-and its blocks are dealt to these in the same way, by their size. Each shard
-then repeats its documents as often as its quota allows and takes what is left
-of it from its documents in a seeded order, so a rerun selects the same.
+quotient target / (2 * blocks so far + 1). A large source's documents lie in
+several shards, and its blocks are dealt to these in the same way, by their
+size. Each shard then repeats its documents as often as its quota allows and
+takes what is left of it from its documents in a seeded order, so a rerun
+selects the same. Documents are taken whole: that at the end of a quota is
+taken if at least half of it fits.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,10 +77,13 @@ def apportion(parts: DataFrame, group: list[str], weight: str, seats: str, order
 def _taken_words(docs: DataFrame, row: Column, seed: int = 17, block_words: int = BLOCK_WORDS, shard_docs: int = SHARD_DOCS, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``row`` of each document with its ``size``, the ``source_size`` and ``target`` of its source, and the words ``taken``."""
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    shards = max(1, ceil(docs.count() / shard_docs))
+    # Sources of one shard need no row here, so the table is small however many sources there are.
+    large = docs.groupBy(F.col(source_col).alias("large")).agg(F.ceil(F.count(F.lit(1)) / shard_docs).alias("shards")).where("shards > 1")
     # Identifiers can be null or repeated, so the text takes part in the draw.
     draw = lambda k: F.xxhash64(F.lit(seed + k), F.col(id_col), F.col(text_col))
-    sized = docs.select(row.alias("row"), F.col(source_col).alias("source"), size.alias("size"), F.pmod(draw(0), F.lit(shards)).alias("shard"), draw(1).alias("draw"))
+    drawn = docs.select(row.alias("row"), F.col(source_col).alias("source"), size.alias("size"), draw(0).alias("place"), draw(1).alias("draw"))
+    sized = drawn.join(F.broadcast(large), F.col("source").eqNullSafe(F.col("large")), "left")
+    sized = sized.withColumn("shard", F.pmod("place", F.coalesce("shards", F.lit(1)))).drop("place", "large", "shards")
 
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
     sources = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")))
@@ -99,8 +102,8 @@ def _taken_words(docs: DataFrame, row: Column, seed: int = 17, block_words: int
     repeats = F.when(F.col("cell_size") > 0, F.floor(F.col("words") / F.col("cell_size"))).otherwise(0)
     placed = ordered.join(quotas, ["cell", "shard"]).withColumn("repeats", repeats)
     rest = F.col("words") - F.col("repeats") * F.col("cell_size") - F.col("before")
-    taken = F.col("repeats") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return placed.select("row", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    taken = F.col("size") * (F.col("repeats") + (2 * rest >= F.col("size")).cast("long"))
+    return placed.select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -108,31 +111,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
 
     ``size`` is the document's number of words, 0 for null and empty texts,
     which are never taken. ``source_size`` and ``target`` are those of its
-    source; rows without a source form one of their own. In each shard at most
-    one document is taken in part. Options are ``seed``, ``block_words``,
+    source; rows without a source form one of their own. Documents are taken
+    whole, so each shard of about ``shard_docs`` documents of a source can miss
+    its quota by half a document. Options are ``seed``, ``block_words``,
     ``shard_docs``, ``text_col`` and ``source_col``.
     """
     taken = _taken_words(docs, F.struct(F.col(id_col).alias("id")), id_col=id_col, **options)
     return taken.select(F.col("row.id").alias(id_col), "size", "source_size", "target", "taken")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The start of ``text`` with its first ``n`` words and the white space before them."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), n), "")
-
-
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The rows of the mix: each document as often as it is taken, the last time in part if the quota ends there.
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of the mix: each document, whole, as often as it is taken.
 
     Keeps the columns of ``docs`` and adds ``repeat``, which counts a
     document's copies from 0 and replaces a column of that name. Rows with a
     null or repeated identifier are documents like all others. Takes the
     options of :func:`mix_sources`.
     """
-    taken = _taken_words(docs, F.struct("*"), text_col=text_col, **options).where("taken > 0")
-    copies = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)
-    rows = taken.withColumn("repeat", F.explode(copies))
-    left, whole = F.col("taken") - F.col("repeat") * F.col("size"), F.col("row")[text_col]
-    text = F.when(left >= F.col("size"), whole).otherwise(first_words(whole, left.cast("int")))
+    taken = _taken_words(docs, F.struct("*"), **options).where("taken > 0")
+    copies = F.sequence(F.lit(0).cast("long"), F.floor(F.col("taken") / F.col("size")) - 1)
     kept = [c for c in docs.columns if c.lower() != "repeat"]
-    return rows.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in kept], "repeat")
+    return taken.withColumn("repeat", F.explode(copies)).select(*[F.col("row")[c].alias(c) for c in kept], "repeat")

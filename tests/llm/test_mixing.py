@@ -26,3 +26,17 @@ def test_small_sources_stop_at_three_times_their_size(spark):
     docs = spark.createDataFrame([(k, "w " * 100, "a") for k in range(90)] + [(100, "w " * 100, "b"), (101, "w " * 900, "c")], "doc_id long, text string, source string")
     target = {r.doc_id: r.target for r in mix_sources(docs).collect()}
     assert (target[100], target[101]) == (300, 2700) and abs(target[0] - 7000) < 1e-6
+
+
+def test_documents_of_small_sources_are_taken_whole(spark):
+    rows = [(k, f"{k}" + " w" * (7 + k % 29), f"s{k % 30}") for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(docs, shard_docs=20).collect():
+        assert r.taken % r.size == 0
+        taken[rows[r.doc_id][2]] += r.taken
+        target[rows[r.doc_id][2]] = r.target
+    # Half of the longest document and a block of words.
+    assert len(target) == 30 and all(abs(taken[s] - target[s]) <= 36 / 2 + 8 for s in target)
+    mixed = mixed_documents(docs, shard_docs=20).collect()
+    assert all(r.text == rows[r.doc_id][1] for r in mixed) and sum(len(r.text.split()) for r in mixed) == sum(taken.values())
