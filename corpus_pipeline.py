@@ -24,9 +24,9 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; texts that have a language keep their row."""
+    """Drop documents whose language can't be told: those without a letter and those that share no n-gram with any language."""
     profiles = language_id.fit_profiles(docs)
-    return docs.where(language_id.language_of(profiles)(F.col("text"))["lang"] != language_id.UNDETERMINED)
+    return docs.where(language_id.language_of(profiles)(F.col("text"))["score"] > 0)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -41,3 +41,9 @@ def test_rows_with_null_or_repeated_identifiers_are_judged_by_themselves(spark,
 
     mixed = corpus_pipeline.mixed_sources(spark, kept.unionByName(kept).selectExpr("*", "'a' as source"), scratch)
     assert sorted(r.text for r in mixed.collect()) == sorted(texts * 2)
+
+
+def test_texts_in_an_unlearned_script_have_no_known_language(spark, scratch):
+    rows = [(1, "the old bridge", "en"), (2, "le vieux pont", "fr"), (3, "старый мост", None), (4, "the bridge", None), (5, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {1, 2, 4}
