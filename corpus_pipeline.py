@@ -24,8 +24,13 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter and those that share no n-gram with any language."""
+    """Drop documents whose language can't be told: those without a letter and those that share no n-gram with any language.
+
+    If no document has a language to learn from, every text with a letter stays.
+    """
     profiles = language_id.fit_profiles(docs)
+    if not profiles.languages:
+        return docs.where(language_id.has_letter(F.col("text")))
     return docs.where(language_id.language_of(profiles)(F.col("text"))["score"] > 0)
 
 

@@ -129,6 +129,16 @@ def language_of(profiles: Profiles):
     return nearest
 
 
+def has_letter(text: Column) -> Column:
+    """Whether ``text`` has a letter of any script; false for nulls."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, x or "")) for x in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Predict the language of each whole text.
 

@@ -47,3 +47,8 @@ def test_texts_in_an_unlearned_script_have_no_known_language(spark, scratch):
     rows = [(1, "the old bridge", "en"), (2, "le vieux pont", "fr"), (3, "старый мост", None), (4, "the bridge", None), (5, "12", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {1, 2, 4}
+
+
+def test_without_any_known_language_texts_with_a_letter_stay(spark, scratch):
+    docs = spark.createDataFrame([(1, "the old bridge", None), (2, "старый мост", None), (3, "12 !", None), (4, None, None), (5, "", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {1, 2}
