@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm import compression_rules, decontamination, language_id, mixing, ngram_join, quality_net, repeated_text, url_filter
+from ordertrail.llm import compression_rules, decontamination, language_id, lsh_forest, mixing, ngram_join, phrase_mining, quality_net, repeated_text, url_filter
 from ordertrail.llm.token_counts import count_tokens
 
 URL_RULES = [
@@ -74,3 +74,13 @@ def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the basic counts and the compression bands."""
     return compression_rules.judge_texts(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep so that one of each group of near copies stays."""
+    return lsh_forest.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_mining.mine_phrases(_table(spark, tables_dir, "documents"))
