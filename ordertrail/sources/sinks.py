@@ -25,14 +25,19 @@ def version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def define_table(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Make catalog entry ``name`` stand for the rows of an SQL query; return the table."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    return spark.table(name)
+
+
 def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make catalog entry ``name`` read the files at ``path``; return the table.
 
     The entry is a view over the folder, so columns, partitions and location
     are replaced together, in one step.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{path}`")
-    return spark.table(name)
+    return define_table(spark, name, f"SELECT * FROM parquet.`{path}`")
 
 
 def publish_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> DataFrame:

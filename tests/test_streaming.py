@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from ordertrail.operators import feed
@@ -79,10 +80,32 @@ def test_load_of_a_folder_resumes(spark, odd_dir, scratch):
 
 
 def test_key_history_is_summed_up(spark, odd_dir, scratch, monkeypatch):
-    monkeypatch.setattr(feed_stream, "KEY_SUMMARY_EVERY", 2)
+    monkeypatch.setattr(feed_stream, "SUMMARY_EVERY", 2)
     batch = spark.read.parquet(os.path.join(odd_dir, "order_feed.parquet"))
     writer = feed_stream.FeedBatchWriter(os.path.join(scratch, "out"))
     for k in range(5):
         writer(batch, k)
     assert_matches_sql(feed_stream.loaded_lines(spark, writer.out_root), odd_dir, reference_sql("feed_load_publish"))
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_earliest_landing_wins_in_any_file_order(spark, odd_dir, scratch, monkeypatch):
+    """Rows dealt at random over many files, read in several batches with a stop in between."""
+    monkeypatch.setattr(feed_stream, "SUMMARY_EVERY", 3)
+    landing, staging = os.path.join(scratch, "landing"), os.path.join(scratch, "staging")
+    os.makedirs(landing)
+    os.makedirs(staging)
+    table = pq.read_table(os.path.join(odd_dir, "order_feed.parquet"))
+    dealt = np.random.default_rng(5).integers(0, 14, table.num_rows)
+    for k in range(14):
+        pq.write_table(table.filter(dealt == k), os.path.join(staging, f"part-{k:02d}.parquet"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for files in (range(5), range(5, 14)):
+        for k in files:
+            os.rename(os.path.join(staging, f"part-{k:02d}.parquet"), os.path.join(landing, f"part-{k:02d}.parquet"))
+        stream = feed_stream.read_landed_stream(spark, landing, max_files=2)
+        feed_stream.start_feed_load(stream, out, ckpt, monthly_totals=True).awaitTermination()
+    assert spark.read.parquet(f"{out}/{feed_stream.GONE}").count() > 20
+    assert_matches_sql(feed_stream.loaded_lines(spark, out), odd_dir, reference_sql("feed_load_publish"))
+    assert_matches_sql(feed_stream.quarantined_lines(spark, out), odd_dir, reference_sql("feed_rejected_lines"))
+    assert_matches_sql(feed_stream.latest_monthly_totals(spark, out), odd_dir, reference_sql("streaming_monthly_revenue"))
