@@ -163,36 +163,37 @@ def category_month_return_rate(lines: DataFrame) -> DataFrame:
     ).orderBy(F.col("category").asc_nulls_last(), F.col("month").asc_nulls_last())
 
 
-# A product stands out with at least so many valid lines and so many times its category's return rate.
-HOTSPOT_MIN_LINES = 20
-HOTSPOT_TIMES = 2
+# A product stands out with at least so many lines and so many times its category's return rate.
+HOTSPOT_MIN_LINES = 30
+HOTSPOT_TIMES = 1.5
 
 
 def product_return_hotspots(lines: DataFrame, catalog: DataFrame, min_lines: int = HOTSPOT_MIN_LINES, times: float = HOTSPOT_TIMES) -> DataFrame:
     """Products that come back much more often than their category as a whole.
 
-    Over valid lines of catalog products, by the catalog's category: products
+    Over all lines of catalog products, by the catalog's category: products
     with at least ``min_lines`` lines whose return rate is at least ``times``
-    their category's. A category without returns has no hot spots. Revenue
-    lost is that of the returned lines.
+    their category's. Only lines with return flag 1 are returns; a category
+    without any has no hot spots. The revenue lost is that of the returned lines.
     """
+    returned = F.col("return_flag") == 1
     per_product = (
-        with_revenue(lines.where(is_valid_line() & F.col("product_id").isNotNull()))
+        with_revenue(lines.where(F.col("product_id").isNotNull()))
         .groupBy("product_id")
-        .agg(*_return_figures(), F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).cast("bigint").alias("revenue_lost_to_returns"))
+        .agg(F.count("*").alias("lines"), count_where(returned).alias("return_count"), F.coalesce(F.sum(F.when(returned, F.col("revenue"))), F.lit(0)).cast("bigint").alias("lost_revenue_to_returns"))
         .join(catalog.select("product_id", "product_name", "category"), "product_id")
     )
-    per_category = per_product.groupBy("category").agg(F.sum("lines").alias("_lines"), F.sum("returned_lines").alias("_returned"))
+    per_category = per_product.groupBy("category").agg(F.sum("lines").alias("_lines"), F.sum("return_count").alias("_returned"))
     compared = per_product.join(per_category, "category")
     # Both rates are compared as whole numbers of lines, without rounding.
-    above = F.col("returned_lines") * F.col("_lines") >= times * F.col("_returned") * F.col("lines")
-    return compared.where((F.col("lines") >= min_lines) & (F.col("returned_lines") > 0) & above).select(
+    above = F.col("return_count") * F.col("_lines") >= times * F.col("_returned") * F.col("lines")
+    return compared.where((F.col("lines") >= min_lines) & (F.col("return_count") > 0) & above).select(
         "product_id",
         "product_name",
         "category",
         "lines",
-        "returned_lines",
-        percent_rounded("returned_lines", "lines", 2).alias("return_rate_pct"),
+        "return_count",
+        percent_rounded("return_count", "lines", 2).alias("return_rate_pct"),
         percent_rounded("_returned", "_lines", 2).alias("category_return_rate_pct"),
-        "revenue_lost_to_returns",
+        "lost_revenue_to_returns",
     )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.operators import cleaning, customers
-from ordertrail.session import table_root
+from ordertrail.operators import churn, cleaning, customers, reach, repurchase, segment_migration
+from ordertrail.session import fresh_path, table_root
 from ordertrail.sources.sinks import publish_table
 from ordertrail.sources.tables import order_lines
 
 CUSTOMER_TABLE = "customer_mart"
+RISK_SEPARATION_TABLE = "churn_risk_separation"
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +106,27 @@ def customer_mart(spark: SparkSession, tables_dir: str, root: str | None = None)
 def customer_next_purchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and mean days between consecutive distinct orders, per customer."""
     return customers.customer_next_purchase_gap(order_lines(spark, tables_dir))
+
+
+def rfm_segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who moved from one RFM segment to another, per month."""
+    return segment_migration.rfm_segment_migration(order_lines(spark, tables_dir))
+
+
+def churn_risk(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each customer's risk of not buying again within three months; publishes how well it tells who left."""
+    risks = churn.churn_risk(order_lines(spark, tables_dir))
+    publish_table(churn.risk_separation(risks), root or table_root(spark), RISK_SEPARATION_TABLE)
+    return risks
+
+
+def time_to_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon customers buy again after each purchase."""
+    return repurchase.time_to_next_purchase(order_lines(spark, tables_dir))
+
+
+def customer_reach_sketches(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct customers of the last day, week, month, quarter and year up to each day, from stored daily summaries."""
+    folder = fresh_path(root or table_root(spark), "customer_reach")
+    reach.store_days(order_lines(spark, tables_dir), folder)
+    return reach.trailing_reach(reach.stored_days(spark, folder))

@@ -21,6 +21,7 @@ TYPED_TABLE = "typed_order_lines"
 QUARANTINE_TABLE = "order_lines_quarantine"
 CSV_TABLE = "csv_order_lines"
 CSV_QUARANTINE_TABLE = "csv_order_lines_quarantine"
+CSV_TREND_TABLE = "csv_monthly_revenue_trend"
 LOADED_TABLE = "loaded_order_lines"
 LOADED_QUARANTINE_TABLE = "loaded_order_lines_quarantine"
 # Landed files that one micro-batch reads at most.
@@ -68,7 +69,7 @@ def load_and_publish(spark: SparkSession, tables_dir: str, root: str | None = No
 
 
 def load_csv(spark: SparkSession, path: str, root: str | None = None, strict: bool = False) -> DataFrame:
-    """Type the order lines of a CSV export and publish them; return the table.
+    """Type the order lines of a CSV export and publish them and their monthly revenue trend; return the lines.
 
     A line with a value that does not parse goes to the quarantine table, with
     the column and its text. With ``strict`` it fails the load instead, and
@@ -77,10 +78,16 @@ def load_csv(spark: SparkSession, path: str, root: str | None = None, strict: bo
     root = root or table_root(spark)
     typed = type_text_lines(read_csv_raw(spark, path), [])
     if strict:
-        return publish_table(feed.all_accepted(typed), root, CSV_TABLE)
-    bad = F.col("_fail_column").isNotNull()
-    publish_table(typed.where(bad).select(F.col("_fail_column").alias("column_name"), F.col("_fail_value").alias("raw_value"), *LINE_COLUMNS), root, CSV_QUARANTINE_TABLE)
-    return publish_table(typed.where(~bad).select(*LINE_COLUMNS), root, CSV_TABLE)
+        lines = publish_table(feed.all_accepted(typed), root, CSV_TABLE)
+    else:
+        # Both tables come from one parse.
+        ensure_checkpoint_dir(spark)
+        typed = typed.checkpoint(eager=True)
+        bad = F.col("_fail_column").isNotNull()
+        publish_table(typed.where(bad).select(F.col("_fail_column").alias("column_name"), F.col("_fail_value").alias("raw_value"), *LINE_COLUMNS), root, CSV_QUARANTINE_TABLE)
+        lines = publish_table(typed.where(~bad).select(*LINE_COLUMNS), root, CSV_TABLE)
+    publish_table(trends.monthly_revenue_trend(lines), root, CSV_TREND_TABLE)
+    return lines
 
 
 def feed_load_publish(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.operators import cleaning, products
-from ordertrail.sources.tables import order_lines
+from ordertrail.operators import baskets, catalog_reports, cleaning, products, spellings
+from ordertrail.session import table_root
+from ordertrail.sources.sinks import publish_table
+from ordertrail.sources.tables import order_lines, product_catalog
+
+SPELLINGS_TABLE = "unified_spellings"
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +50,25 @@ def return_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, orders and customers per city and category of valid lines."""
     return products.city_category_revenue(order_lines(spark, tables_dir))
+
+
+def unify_spellings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The order lines with one spelling for each category, payment method, city and state; publishes the mapping."""
+    lines = order_lines(spark, tables_dir)
+    mapping = publish_table(spellings.spelling_map(lines), root or table_root(spark), SPELLINGS_TABLE)
+    return spellings.unify_spellings(lines, mapping)
+
+
+def bought_together_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return baskets.bought_together_products(order_lines(spark, tables_dir), product_catalog(spark, tables_dir))
+
+
+def catalog_sales_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, realised price and revenue rank of every catalog product."""
+    return catalog_reports.catalog_sales_review(order_lines(spark, tables_dir), product_catalog(spark, tables_dir))
+
+
+def product_quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The return rate to expect of each sold product."""
+    return catalog_reports.product_quality_score(order_lines(spark, tables_dir), product_catalog(spark, tables_dir))

@@ -96,26 +96,43 @@ def parse_date_layouts(t: Column, layouts: list[tuple[str, str | None]]) -> Colu
     return parsed
 
 
-def infer_typed_lines(df: DataFrame, date_column: str = "order_date") -> DataFrame:
-    """Type each text column by its guessed type and parse ``date_column`` as a date.
-
-    Text columns keep their value as landed; typed columns are cast from the
-    cleaned text, null where it does not fit, which is computed once per value in a projection beneath.
-    """
+def _typed_columns(df: DataFrame, date_column: str) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with each text trimmed beside it, computed once per value, and the typed value of each column that isn't text."""
     types, layouts = guess_types(df, date_column)
     trim = df.select(*df.columns, *[trimmed(F.col(c)).alias(f"_t_{c}") for c in df.columns])
     marked = trim.select(
         *df.columns,
         *[F.when(F.col(f"_t_{c}").isin(*MISSING_MARKERS[1:]), F.lit(None).cast("string")).otherwise(F.col(f"_t_{c}")).alias(f"_t_{c}") for c in df.columns],
     )
-    out = []
+    typed = {}
     for c in df.columns:
         t = F.col(f"_t_{c}")
         if c == date_column:
-            out.append(parse_date_layouts(t, layouts).alias(c))
-        elif types[c] == "string":
-            out.append(F.col(c))
-        else:
-            looks = t.rlike(_INTEGER if types[c] == "bigint" else _FLOAT)
-            out.append(F.when(looks, t.try_cast(types[c])).alias(c))
-    return marked.select(*out)
+            typed[c] = parse_date_layouts(t, layouts)
+        elif types[c] != "string":
+            typed[c] = F.when(t.rlike(_INTEGER if types[c] == "bigint" else _FLOAT), t.try_cast(types[c]))
+    return marked, typed
+
+
+def infer_typed_lines(df: DataFrame, date_column: str = "order_date") -> DataFrame:
+    """Type each text column by its guessed type and parse ``date_column`` as a date.
+
+    Text columns keep their value as landed; typed columns are null where the
+    text does not fit, and :func:`unfit_values` lists these texts.
+    """
+    marked, typed = _typed_columns(df, date_column)
+    return marked.select(*[typed[c].alias(c) if c in typed else F.col(c) for c in df.columns])
+
+
+def unfit_values(df: DataFrame, date_column: str = "order_date") -> DataFrame:
+    """Texts that :func:`infer_typed_lines` turns into nulls, though they are neither missing nor a repeated header.
+
+    One row for each column and text (``column_name``, ``raw_value``), with the number of ``lines``.
+    """
+    marked, typed = _typed_columns(df, date_column)
+    unfit = [
+        F.when(F.col(f"_t_{c}").isNotNull() & (F.col(f"_t_{c}") != c) & value.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+        for c, value in typed.items()
+    ]
+    found = marked.select(F.explode(F.filter(F.array(*unfit), lambda x: x.isNotNull())).alias("x")).select("x.*")
+    return found.groupBy("column_name", "raw_value").agg(F.count("*").alias("lines"))

@@ -6,11 +6,11 @@ import pytest
 from ordertrail.operators import feed, trends
 from ordertrail.plans import feed as jobs
 from ordertrail.reference_sql import reference_sql
-from ordertrail.schema import FEED_SCHEMA
-from ordertrail.sources.csv import read_csv_inferred, read_csv_raw
-from ordertrail.sources.inference import infer_typed_lines
+from ordertrail.schema import FEED_SCHEMA, RAW_LINE_SCHEMA
+from ordertrail.sources.csv import read_csv_inferred, read_csv_raw, write_csv
+from ordertrail.sources.inference import infer_typed_lines, unfit_values
 from ordertrail.sources.sinks import publish_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 NAMES = ["raw_text_lines", "feed_rejected_lines", "feed_redelivered_lines", "feed_line_key_duplicates"]
 
@@ -114,3 +114,21 @@ def test_republished_table_has_new_columns_and_partitions(spark, scratch):
     table = publish_table(second, scratch, "republished_lines", ["part"])
     assert sorted((r.id, r.part, r.price) for r in table.collect()) == [(1, "a", 2.0), (2, "b", 3.0)]
     assert set(publish_table(second.limit(0), scratch, "republished_lines", ["part"]).columns) == {"id", "part", "price"}
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_every_text_survives_the_csv_export(spark, odd_dir, scratch, files):
+    feed_lines = spark.read.parquet(os.path.join(odd_dir, "order_feed.parquet"))
+    # Made up: texts that an export must quote.
+    texts = ['a "quoted" word', '"', '""', "one, two", "two\nlines", "two\r\nlines", "", " ", None, ' "x",\n"y" ', "\\", '\\"', "#", "NULL", "é"]
+    made_up = spark.createDataFrame([tuple(texts[(k + c) % len(texts)] for c in range(13)) for k in range(len(texts))], RAW_LINE_SCHEMA)
+    lines = feed.raw_text_lines(feed_lines).unionByName(made_up).repartition(files)
+    path = os.path.join(scratch, "export")
+    write_csv(lines, path)
+    assert_same_rows(read_csv_raw(spark, path).collect(), lines.collect())
+
+
+def test_values_that_do_not_fit_a_guessed_type_are_listed(spark):
+    rows = [(str(k), "05-03-22", "UPI") for k in range(30)] + [("N/A", "31-02-22", "UPI"), ("two", "05-03-22", None), ("two", "order_date", ""), ("id", None, "x")]
+    df = spark.createDataFrame(rows, "id string, order_date string, payment string")
+    assert sorted(tuple(r) for r in unfit_values(df).collect()) == [("id", "two", 2), ("order_date", "31-02-22", 1)]

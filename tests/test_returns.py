@@ -165,9 +165,9 @@ def test_category_months(spark):
 
 
 def test_product_hotspots(spark):
-    lines = [_line(k, product=1, flag=int(k < 10)) for k in range(20)] + [_line(100 + k, product=2, flag=int(k < 2)) for k in range(80)]
+    lines = [_line(k, product=1, flag=int(k < 15)) for k in range(30)] + [_line(100 + k, product=2, flag=2 * int(k < 2)) for k in range(70)]
     lines += [_line(300 + k, product=3, flag=1) for k in range(5)]
     catalog = spark.createDataFrame([(1, "Lamp", "Home"), (2, "Chair", "Home"), (3, "Pen", "Office")], "product_id long, product_name string, category string")
     out = returns.product_return_hotspots(spark.createDataFrame(lines, LINE_SCHEMA), catalog).collect()
-    # Half of product 1 comes back, against 12 of 100 lines of its category; product 3 has too few lines.
-    assert [(r.product_id, r.return_rate_pct, r.category_return_rate_pct, r.revenue_lost_to_returns) for r in out] == [(1, 50.0, 12.0, 1000)]
+    # Half of product 1 comes back, against 15 of 100 lines of its category; product 3 has too few lines.
+    assert [(r.product_id, r.return_rate_pct, r.category_return_rate_pct, r.lost_revenue_to_returns) for r in out] == [(1, 50.0, 15.0, 1500)]
