@@ -20,7 +20,7 @@ from array import array
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import count, repeat, takewhile
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,7 @@ DRAWN = 20
 # Words that are looked at together.
 WORDS_AT_ONCE = 100_000
 
-# UTF-8 has no such byte: it stands between pieces of a text and between stretches of a run.
+# UTF-8 has no such byte: it stands between pieces of a text.
 _BREAK = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", _BREAK * 10)
 
@@ -87,22 +87,19 @@ class PhraseTrie:
         self.words += starts
         for start in range(starts):
             above, at = self._root, start
-            while True:
-                below = above.get(numbers[at])
-                if below is None:
-                    below = above[numbers[at]] = _Container()
-                if type(below) is _Container:
-                    break
+            below = above.get(numbers[at])
+            while type(below) is dict:
                 above, at = below, at + 1
-            rest = packed[4 * at + 4 : 4 * (start + LONGEST)]
-            known = below.get(rest)
-            if known:
-                below[rest] = known + 1
-                continue
-            below[rest] = 1
-            self.entries += 1
-            if len(below) > BURST and at < start + LEVELS:
-                above[numbers[at]] = self._burst(below)
+                below = above.get(numbers[at])
+            if below is None:
+                below = above[numbers[at]] = _Container()
+            rest = packed[4 * at + 4 : 4 * start + 4 * LONGEST]
+            known = below.get(rest, 0)
+            below[rest] = known + 1
+            if not known:
+                self.entries += 1
+                if len(below) > BURST and at < start + LEVELS:
+                    above[numbers[at]] = self._burst(below)
 
     @staticmethod
     def _burst(container: _Container) -> dict:
@@ -111,28 +108,40 @@ class PhraseTrie:
             parts.setdefault(int.from_bytes(rest[:4], "little"), _Container())[rest[4:]] = n
         return parts
 
-    def run(self) -> tuple[list[bytes], list[int]]:
-        """All stretches in order, each as five words with a space between them, and their counts.
+    def run(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """All words in order, all stretches in order as five places in that list each, and their counts.
 
         Words that a short stretch lacks are empty; so are all five of the first one, which counts all words.
         """
-        word = [b"", *self._numbers]
-        found = [(b" " * (LONGEST - 1), self.words)]
-        open_nodes = [([], self._root)]
+        words = [b"", *self._numbers]
+        order = sorted(range(len(words)), key=words.__getitem__)
+        place = np.empty(len(words), np.int32)
+        place[order] = np.arange(len(words))
+        stretches, counts = [bytes(4 * LONGEST)], [self.words]
+        open_nodes = [(b"", self._root)]
         while open_nodes:
             before, node = open_nodes.pop()
-            if type(node) is not _Container:
-                open_nodes += [([*before, word[k]], below) for k, below in node.items()]
-                continue
-            head = b" ".join(before)
-            for rest, n in node.items():
-                found.append((b" ".join([head, *[word[k] for k in memoryview(rest).cast("I")]]), n))
-        found.sort()
-        return [x for x, _ in found], [n for _, n in found]
-
-
-def _language_key(lang: str) -> bytes:
-    return lang.encode("utf-8", "surrogatepass").hex().encode() + b"\n"
+            if type(node) is _Container:
+                stretches += map(bytes.__add__, repeat(before), node)
+                counts += node.values()
+            else:
+                open_nodes += [(before + k.to_bytes(4, "little"), below) for k, below in node.items()]
+        found = place[np.frombuffer(b"".join(stretches), "<u4").reshape(-1, LONGEST)]
+        by_word = np.lexsort(found.T[::-1])
+        return [words[k] for k in order], found[by_word], np.array(counts, np.int64)[by_word]
+
+
+def first_not_before(begin: tuple[bytes, ...], words: list[bytes], stretches: np.ndarray) -> int:
+    """The first of some ordered stretches that doesn't come before ``begin``."""
+    low, high = 0, len(stretches)
+    for word, column in zip(begin, stretches.T):
+        at = bisect_left(words, word)
+        found = low + np.searchsorted(column[low:high], [at, at + 1])
+        low = int(found[0])
+        if at == len(words) or words[at] != word:
+            break
+        high = int(found[1])
+    return low
 
 
 def _drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,13 +151,13 @@ def _drawn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, text in zip(batch["lang"], batch["text"]):
             for words, _ in pieces(text):
                 padded = words + [b""] * (LONGEST - 1)
-                found += [_language_key(lang) + b" ".join(padded[k : k + LONGEST]) for k in range(-at % 50, len(words), 50)]
+                found += [(lang, padded[k : k + LONGEST]) for k in range(-at % 50, len(words), 50)]
                 at += len(words)
-        yield pd.DataFrame({"stretch": found})
+        yield pd.DataFrame(found, columns=["lang", "stretch"])
 
 
-def _part_begins(texts: DataFrame, part_bytes: int) -> list[bytes]:
-    """The first stretches of all parts but the first, from a draw of about 20 stretches a part.
+def _part_begins(texts: DataFrame, part_bytes: int) -> list[tuple[str, tuple[bytes, ...]]]:
+    """Language and words of the first stretches of all parts but the first, from a draw of about 20 stretches a part.
 
     They are about 40 bytes for each 2 MB of text, and only decide how even the parts are.
     """
@@ -158,11 +167,12 @@ def _part_begins(texts: DataFrame, part_bytes: int) -> list[bytes]:
         return []
     # A word has 6 bytes or so.
     share = min(1.0, 50 * DRAWN * parts / (size / 6))
-    found = sorted(bytes(r[0]) for r in texts.sample(share, seed=11).mapInPandas(_drawn, "stretch binary").collect())
+    drawn = texts.sample(share, seed=11).mapInPandas(_drawn, "lang string, stretch array<binary>")
+    found = sorted((r.lang, tuple(map(bytes, r.stretch))) for r in drawn.collect())
     return sorted({found[k * len(found) // parts] for k in range(1, parts)}) if found else []
 
 
-def _runs(begins: list[bytes], full: int) -> Callable:
+def _runs(begins: list[tuple[str, tuple[bytes, ...]]], full: int) -> Callable:
     """Count a task's stretches; write them out as runs, cut where parts begin."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,36 +183,49 @@ def _runs(begins: list[bytes], full: int) -> Callable:
 
         def written() -> Iterator[pd.DataFrame]:
             for lang, trie in tries.items():
-                key = _language_key(lang)
-                stretches, counts = trie.run()
-                stretches = [key + x for x in stretches]
-                first = bisect_left(begins, key)
-                cuts = [0]
-                for begin in begins[first:]:
-                    cuts.append(bisect_left(stretches, begin, cuts[-1]))
-                    if cuts[-1] == len(stretches):
-                        break
-                else:
-                    cuts.append(len(stretches))
-                rows = [
-                    (first + k, compress(_BREAK.join(stretches[a:b])), compress(np.array(counts[a:b], np.int64).tobytes()))
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
-                    if a < b
-                ]
-                yield pd.DataFrame(rows, columns=["part", "stretches", "counts"])
+                words, stretches, counts = trie.run()
+                first = bisect_left(begins, (lang,))
+                own = [begin for _, begin in takewhile(lambda x: x[0] == lang, begins[first:])]
+                cuts = [0, *[first_not_before(begin, words, stretches) for begin in own], len(stretches)]
+                rows = []
+                for part, (a, b) in enumerate(zip(cuts, cuts[1:]), first):
+                    if a < b:
+                        used, places = np.unique(stretches[a:b].T, return_inverse=True)
+                        texts = b" ".join([words[k] for k in used.tolist()])
+                        rows.append((lang, part, *map(compress, (texts, places.astype(np.int32).tobytes(), counts[a:b].tobytes()))))
+                yield pd.DataFrame(rows, columns=["lang", "part", "words", "stretches", "counts"])
             tries.clear()
 
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
                 for words, ends in pieces(text):
                     tries[lang].add(words, ends)
-                    if tries[lang].entries > full or len(tries) > 1 and sum(x.entries for x in tries.values()) > full:
+                    if tries[lang].entries > full:
                         yield from written()
+                if sum(x.entries for x in tries.values()) > full:
+                    yield from written()
         yield from written()
 
     return run
 
 
+def _frequent(words: list[bytes], stretches: np.ndarray, counts: np.ndarray, min_count: int) -> Iterator[tuple[bytes, int, int]]:
+    """Phrases that some ordered stretches start with, their words and frequency; the first word is the empty one."""
+    new = np.zeros(len(stretches), bool)
+    new[0] = True
+    for size in range(1, LONGEST + 1):
+        new[1:] |= stretches[1:, size - 1] != stretches[:-1, size - 1]
+        first = np.flatnonzero(new)
+        total = np.add.reduceat(counts, first)
+        wanted = total >= min_count
+        wanted[[0, -1]] = True  # They may go on in the parts beside this one.
+        missing = stretches[first, size - 1] == 0
+        # The stretch without any word counts all words.
+        wanted = wanted | missing if size == 1 else wanted & ~missing
+        for at, frequency in zip(first[wanted], total[wanted].tolist()):
+            yield b" ".join([words[k] for k in stretches[at, :size]]), size, frequency
+
+
 def _merged(min_count: int) -> Callable:
     """Merge the runs of a part and count the phrases that its stretches start with."""
 
@@ -210,33 +233,20 @@ def _merged(min_count: int) -> Callable:
         import zstandard
 
         expand = zstandard.ZstdDecompressor().decompress
-        stretches = [x for run in table["stretches"] for x in expand(run).split(_BREAK)]
-        counts = np.concatenate([np.frombuffer(expand(x), np.int64) for x in table["counts"]])
-        order = sorted(range(len(stretches)), key=stretches.__getitem__)
-        stretches, counts = [stretches[k] for k in order], counts[order]
-        numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-        empty, n = numbers[b""], len(stretches)
-        words = np.fromiter(map(numbers.__getitem__, b" ".join(stretches).split(b" ")), np.int64, n * LONGEST).reshape(n, LONGEST)
-        new, found = np.zeros(n, bool), []
-        new[0] = True
-        for size in range(1, LONGEST + 1):
-            new[1:] |= words[1:, size - 1] != words[:-1, size - 1]
-            first = np.flatnonzero(new)
-            total = np.add.reduceat(counts, first)
-            wanted = total >= min_count
-            wanted[[0, -1]] = True  # They may go on in the parts beside this one.
-            if size > 1:
-                wanted &= words[first, size - 1] != empty
-            for at, frequency in zip(first[wanted].tolist(), total[wanted].tolist()):
-                lang, _, stretch = stretches[at].partition(b"\n")
-                found.append((lang, b" ".join(stretch.split(b" ")[:size]), size, frequency))
-            if size == 1:
-                # The counts of all words of a language, which may be few.
-                for at in np.flatnonzero(~wanted & np.array([stretches[k].endswith(b"\n" + b" " * (LONGEST - 1)) for k in first])).tolist():
-                    found.append((stretches[first[at]].partition(b"\n")[0], b"", 1, int(total[at])))
-        text = lambda x: x.decode("utf-8", "surrogatepass")
-        rows = [(text(bytes.fromhex(lang.decode())), text(phrase), size, frequency) for lang, phrase, size, frequency in found]
-        return pd.DataFrame(rows, columns=["lang", "phrase", "size", "frequency"])
+        found = []
+        for lang, runs in table.groupby("lang"):
+            texts = [expand(x).split(b" ") for x in runs["words"]]
+            words = sorted({b""}.union(*texts))
+            place = dict(zip(words, range(len(words))))
+            stretches = np.concatenate([
+                np.array([place[w] for w in own], np.int32)[np.frombuffer(expand(x), np.int32).reshape(LONGEST, -1)]
+                for own, x in zip(texts, runs["stretches"])
+            ], axis=1)
+            counts = np.concatenate([np.frombuffer(expand(x), np.int64) for x in runs["counts"]])
+            order = np.lexsort(stretches[::-1])
+            frequent = _frequent(words, stretches[:, order].T, counts[order], min_count)
+            found += [(lang, phrase.decode("utf-8", "surrogatepass"), size, n) for phrase, size, n in frequent]
+        return pd.DataFrame(found, columns=["lang", "phrase", "size", "frequency"])
 
     return run
 
@@ -250,7 +260,7 @@ def phrase_frequencies(docs: DataFrame, min_count: int = MIN_COUNT, part_bytes:
     ``und``, and repeated rows count each.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where(F.octet_length("text") > 0)
-    runs = texts.mapInPandas(_runs(_part_begins(texts, part_bytes), full), "part int, stretches binary, counts binary")
+    runs = texts.mapInPandas(_runs(_part_begins(texts, part_bytes), full), "lang string, part int, words binary, stretches binary, counts binary")
     found = runs.groupBy("part").applyInPandas(_merged(min_count), "lang string, phrase string, size int, frequency long")
     whole = found.groupBy("lang", "phrase", "size").agg(F.sum("frequency").alias("frequency"))
     return whole.where((F.col("frequency") >= min_count) | (F.col("phrase") == ""))

@@ -76,4 +76,5 @@ def test_burst_containers_and_long_pieces_count_the_same(monkeypatch):
     parted = PhraseTrie()
     for words, ends in pieces(text):
         parted.add(words, ends)
-    assert parted.run() == whole.run() and whole.words == 3000
+    (words, stretches, counts), (same_words, same_stretches, same_counts) = parted.run(), whole.run()
+    assert words == same_words and (stretches == same_stretches).all() and (counts == same_counts).all() and whole.words == 3000
