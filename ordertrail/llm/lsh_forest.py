@@ -3,7 +3,7 @@
 Each tree of the forest sorts the texts by the same MinHash values, but starts
 at another one. Texts that agree on the first values of a tree are neighbours
 there and become candidates. How many values they must agree on depends on the
-region: two where few texts do, more where many do, so a region that holds a
+region: four where few texts do, more where many do, so a region that holds a
 passage common to very many texts falls into parts.
 
 Texts with equal sets of shingles count as one. Each region's texts are
@@ -36,10 +36,10 @@ SIMILARITY_PERCENT = 85
 TREES = 16
 STEP = 4
 VALUES = TREES * STEP
-# Values that candidates agree on at least, and where a region is no longer split without a second look. A pair of
-# similarity 0.85 agrees on 4 values in none of 16 trees with a probability of (1 - 0.85**4) ** 16 < 1e-5.
-SHALLOW, SURE = 2, 4
-DEPTHS = (SHALLOW, SURE, 8, 16, 32, VALUES)
+# Values that candidates agree on at least. A pair of similarity 0.85 agrees on 4 in none of 16 trees with a
+# probability of (1 - 0.85**4) ** 16 < 1e-5. A region that is split further gets a second look.
+SURE = 4
+DEPTHS = (SURE, 8, 16, 32, VALUES)
 # Texts of a region that one task compares at once.
 REGION = 500
 # How likely a pair may be dropped for signatures that agree on too few of the 64 values.
@@ -170,17 +170,17 @@ def _regions(classes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     label = F.expr(f"substring(concat(signature, signature), tree * {4 * STEP} + 1, {4 * VALUES})")
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     key = lambda depth: F.xxhash64("tree", F.substring(label, 1, 4 * depth))
-    still_open, ready, wide = classes.select("node", "signature", trees), [], None
+    signed, ready, wide = classes.select("node", "signature", trees), [], None
     for depth in DEPTHS:
-        keyed = still_open.select("node", "signature", "tree", key(depth).alias("region"))
+        keyed = signed.select("node", "tree", key(depth).alias("region"))
         crowds = keyed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
         found = stored(keyed.join(crowds, "region"), "regions")
         ready.append(found.where(F.col("n") <= size).select("node", "tree", "region"))
         still_open = found.where(F.col("n") > size)
-        if depth == SURE:
-            wide = still_open.select("node", "tree", "region", "n")
+        wide = still_open if wide is None else wide
         if still_open.isEmpty():
             break
+        signed = still_open.join(classes.select("node", "signature"), "node")
     else:
         # Texts that agree on all 64 values, dealt to parts by another draw in each tree.
         parts = F.pmod(F.xxhash64("tree", "node"), F.ceil(F.col("n") / size))
@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, words: i
     one_block = [F.lit(0).cast("long").alias(x) for x in ("low", "high", "block")]
     regions, wide = _regions(classes, region)
     links = _compare(regions.select("region", "tree", *one_block, "node"), classes, texts, words, percent)
-    if wide is not None and not wide.isEmpty():
+    if not wide.isEmpty():
         roots = components(links)
         placed = wide.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         mixed = placed.groupBy("region").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
