@@ -3,15 +3,17 @@
 Repetitive text compresses far better than prose and random text far worse. The
 ratio (compressed bytes / bytes, zstandard) is taken over the whole text, which
 shows repetition at any distance, and over fixed chunks, which show a bad part
-inside a good text. Short texts compress less well, so the bands depend on the
+inside a good text. Short texts compress less well, so the limits depend on the
 number of bytes.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from math import log2
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,8 +26,14 @@ MAX_REPEAT_PERCENT = 20
 
 CHUNK_BYTES = 4096
 LEVEL = 3
-# (texts of at least so many bytes, lowest and highest accepted ratio); the last row that fits holds.
-BANDS = ((0, 0.0, 2.0), (128, 0.45, 1.05), (512, 0.42, 0.85), (2048, 0.38, 0.75), (16384, 0.35, 0.7), (131072, 0.2, 0.7))
+# (bytes, lowest and highest accepted ratio), as measured on texts labelled good: about one in a hundred lies below.
+# Between two rows the limits change evenly with each doubling of the length.
+BANDS = (
+    (32, 1.1, 1.6), (64, 0.92, 1.3), (128, 0.74, 1.1), (256, 0.615, 0.9), (512, 0.575, 0.8), (1024, 0.505, 0.7),
+    (2048, 0.474, 0.65), (4096, 0.445, 0.62), (8192, 0.426, 0.6), (16384, 0.411, 0.6), (65536, 0.36, 0.6), (1048576, 0.3, 0.6),
+)
+# A long text has many chunks, so they get a wider band than whole texts of their length.
+CHUNK_BAND = (0.435, 0.65)
 
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -47,9 +55,19 @@ def repeated_window_words(words: list[str], size: int = WINDOW_WORDS) -> int:
     return total
 
 
-def within_band(n_bytes: int, ratio: float) -> bool:
-    low, high = next((low, high) for least, low, high in reversed(BANDS) if n_bytes >= least)
-    return low <= ratio <= high
+def band(n_bytes: int) -> tuple[float, float]:
+    """The lowest and the highest ratio that a text of this length may have."""
+    after = bisect_right(BANDS, n_bytes, key=lambda row: row[0])
+    if after in (0, len(BANDS)):
+        return BANDS[min(after, len(BANDS) - 1)][1:]
+    (start, *limits), (stop, *next_limits) = BANDS[after - 1 : after + 1]
+    share = log2(n_bytes / start) / log2(stop / start)
+    low, high = (a + share * (b - a) for a, b in zip(limits, next_limits))
+    return low, high
+
+
+def within(ratio: float, limits: tuple[float, float]) -> bool:
+    return limits[0] <= ratio <= limits[1]
 
 
 def judge(text: str | None, compress) -> tuple:
@@ -64,8 +82,9 @@ def judge(text: str | None, compress) -> tuple:
     # The last chunk is as long as the others, so it may overlap the one before it.
     starts = sorted({*range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES), max(0, len(data) - CHUNK_BYTES)})
     chunks = [data[i : i + CHUNK_BYTES] for i in starts] if len(data) > CHUNK_BYTES else []
-    ratios = [len(compress(x)) / len(x) for x in chunks] or [ratio]
-    kept = not failed and within_band(len(data), ratio) and all(within_band(CHUNK_BYTES if chunks else len(data), x) for x in ratios)
+    chunk_ratios = [len(compress(x)) / len(x) for x in chunks]
+    kept = not failed and within(ratio, band(len(data))) and all(within(x, CHUNK_BAND) for x in chunk_ratios)
+    ratios = chunk_ratios or [ratio]
     symbols = sum(map(text.count, SYMBOLS))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed, ratio, min(ratios), max(ratios), kept
 

@@ -6,8 +6,8 @@ quotient target / (2 * blocks so far + 1). A large source's documents lie in
 several shards, and its blocks are dealt to these in the same way, by their
 size. Each shard then repeats its documents as often as its quota allows and
 takes what is left of it from its documents in a seeded order, so a rerun
-selects the same. Documents are taken whole: that at the end of a quota is
-taken if at least half of it fits.
+selects the same. Documents are taken whole: where the next one no longer fits,
+the gap is filled with others, the largest that fit first.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 8
 SHARD_DOCS = 20_000
+# Documents that may fill a shard's gap are drawn from so many classes of size for each doubling, one from each.
+SIZE_CLASSES = 8
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -55,7 +57,8 @@ def apportion(parts: DataFrame, group: list[str], weight: str, seats: str, order
     all_rows = Window.partitionBy(*group)
     total, rows = F.sum(weight).over(all_rows), F.count(F.lit(1)).over(all_rows)
     share = F.coalesce(F.try_divide(F.col(seats) * F.col(weight), total), F.lit(0.0))
-    dealt = parts.withColumns({"_total": total, "_rows": rows, "_base": F.floor(share + 0.5)})
+    row = F.row_number().over(Window.partitionBy(*group).orderBy(*[F.col(x).asc_nulls_last() for x in order]))
+    dealt = parts.withColumns({"_total": total, "_rows": rows, "_row": row, "_base": F.floor(share + 0.5)})
     dealt = dealt.withColumn("_missing", F.when(F.col("_total") > 0, F.col(seats) - F.sum("_base").over(all_rows)).otherwise(0))
     # As the quotients fall, a row's seats change by no more than this.
     near = F.floor(F.col(weight) * (F.abs("_missing") + F.col("_rows")) / F.col("_total")) + 1
@@ -65,7 +68,9 @@ def apportion(parts: DataFrame, group: list[str], weight: str, seats: str, order
     quotient = F.when(F.col("_missing") > 0, -F.col(weight) / (2 * (F.col("_base") + F.col("_k")) + 1)).otherwise(
         F.col(weight) / (2 * (F.col("_base") - F.col("_k")) - 1)
     )
-    by_quotient = Window.partitionBy(*group).orderBy(quotient, *[F.col(x).asc_nulls_last() for x in order], "_k")
+    # Of equal quotients the first in order gets a seat first and loses it last.
+    place = F.when(F.col("_missing") > 0, F.col("_row")).otherwise(-F.col("_row"))
+    by_quotient = Window.partitionBy(*group).orderBy(quotient, place, "_k")
     chosen = changes.withColumn("_place", F.row_number().over(by_quotient)).where(F.col("_place") <= F.abs("_missing"))
     keys = list(dict.fromkeys([*group, *order]))
     moved = chosen.groupBy(*[F.col(x).alias(f"_{x}") for x in keys]).agg(F.sum(F.signum("_missing")).cast("long").alias("_moved"))
@@ -101,8 +106,25 @@ def _taken_words(docs: DataFrame, row: Column, seed: int = 17, block_words: int
     ordered = sized.select(cell, "shard", "draw", "size", "row").withColumn("before", F.coalesce(F.sum("size").over(seeded), F.lit(0)))
     repeats = F.when(F.col("cell_size") > 0, F.floor(F.col("words") / F.col("cell_size"))).otherwise(0)
     placed = ordered.join(quotas, ["cell", "shard"]).withColumn("repeats", repeats)
-    rest = F.col("words") - F.col("repeats") * F.col("cell_size") - F.col("before")
-    taken = F.col("size") * (F.col("repeats") + (2 * rest >= F.col("size")).cast("long"))
+    # Documents are picked for what the quota asks for beyond the full repeats, or, if that is most of the shard, for what it leaves out.
+    rest = F.col("words") - F.col("repeats") * F.col("cell_size")
+    placed = placed.withColumn("leaves_out", 2 * rest > F.col("cell_size"))
+    placed = placed.withColumn("rest", F.when(F.col("leaves_out"), F.col("cell_size") - rest).otherwise(rest))
+    placed = placed.withColumn("fits", F.col("before") + F.col("size") <= F.col("rest"))
+    cell = Window.partitionBy("cell", "shard")
+    placed = placed.withColumn("gap", F.col("rest") - F.sum(F.when(F.col("fits"), F.col("size")).otherwise(0)).over(cell))
+    may_fill = ~F.col("fits") & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+    placed = placed.withColumn("class", F.when(may_fill, F.floor(SIZE_CLASSES * F.log2("size"))))
+    of_class = Window.partitionBy("cell", "shard", "class").orderBy("draw")
+    filler = F.when(F.col("class").isNotNull() & (F.row_number().over(of_class) == 1), F.struct("size", "draw"))
+    # At most a few hundred of them, as sizes are whole numbers.
+    placed = placed.withColumn("filler", filler).withColumn("fillers", F.when(F.col("filler").isNotNull(), F.sort_array(F.collect_list("filler").over(cell), asc=False)))
+    # What larger fillers leave of the gap decides whether this document goes in.
+    left = F.reduce(
+        F.filter("fillers", lambda x: x > F.col("filler")), F.col("gap"), lambda gap, x: F.when(x["size"] <= gap, gap - x["size"]).otherwise(gap)
+    )
+    fills = F.coalesce(F.col("filler.size") <= left, F.lit(False))
+    taken = F.col("size") * (F.col("repeats") + ((F.col("fits") | fills) != F.col("leaves_out")).cast("long"))
     return placed.select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
@@ -112,8 +134,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
     ``size`` is the document's number of words, 0 for null and empty texts,
     which are never taken. ``source_size`` and ``target`` are those of its
     source; rows without a source form one of their own. Documents are taken
-    whole, so each shard of about ``shard_docs`` documents of a source can miss
-    its quota by half a document. Options are ``seed``, ``block_words``,
+    whole, so each shard of about ``shard_docs`` documents of a source
+    misses its quota by a gap that no other document of it fits in. Options are ``seed``, ``block_words``,
     ``shard_docs``, ``text_col`` and ``source_col``.
     """
     taken = _taken_words(docs, F.struct(F.col(id_col).alias("id")), id_col=id_col, **options)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordertrail.llm.text_hashes import StretchHashes, text_bytes
+from ordertrail.llm.text_hashes import SPACES, StretchHashes, text_bytes
 from ordertrail.llm.work_tables import stored
 
 LENGTH = 400
@@ -31,6 +31,8 @@ GRAM = 32
 # Bytes that are searched at once, and bytes of texts that are read before their stretches are passed on.
 BLOCK_BYTES = 1 << 19
 FLUSH_BYTES = 1 << 22
+# Bytes of a long text whose stretches are found at once.
+PIECE_BYTES = 1 << 21
 # Different stretches of one key that are searched in one block, about 1 MB. The strings of larger keys are counted one by one.
 CROWD = 2000
 # Intervals of the transform that are extended at once.
@@ -49,9 +51,18 @@ def _smallest_in_window(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Each run of strings that share their smallest gram: its key, content hash, start and end, and whether it has that gram twice."""
+    """Each run of strings that share their smallest gram: its key, content hash, start and end, and whether it has that gram twice.
+
+    In a long text, runs also end where a piece of it does; each string is still in one run.
+    """
     if len(data) < length:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
+    if len(data) >= PIECE_BYTES + length:
+        parts = []
+        for begin in range(0, len(data) - length + 1, PIECE_BYTES):
+            key, content, start, stop, twice = stretches(data[begin : begin + PIECE_BYTES + length - 1], length, gram)
+            parts.append((key, content, start + begin, stop + begin, twice))
+        return tuple(map(np.concatenate, zip(*parts)))
     hashes, width = StretchHashes(data), length - gram + 1
     grams = hashes.of_length(gram)
     low = _smallest_in_window(grams, width)
@@ -228,9 +239,9 @@ def _strings(length: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                hashes = StretchHashes(text_bytes(row.text)).of_length(length).view(np.int64)
+                data = text_bytes(row.text)
                 for key, content_hash, n, start, stop in zip(row.key, row.content_hash, row.n, row.start, row.stop):
-                    own = hashes[start : stop - length + 1]
+                    own = StretchHashes(data[start:stop]).of_length(length).view(np.int64)
                     yield pd.DataFrame({"key": key, "content_hash": content_hash, "n": n, "at": np.arange(len(own)), "string": own})
 
     return run
@@ -311,10 +322,11 @@ def removal_figures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return marked.select("row.*", "spans").mapInPandas(run, schema).withColumnRenamed("id", id_col)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 0, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without their repeated strings.
 
-    A character that a span covers in part stays whole. Texts without repeats,
+    Where repeated strings cover fewer than ``min_words`` words in a row, these
+    stay. A space stays between the words around a cut, and a character that a span covers in part stays whole. Texts without repeats,
     null ones included, stay as they are.
     """
 
@@ -323,6 +335,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         out = []
         for text, flat in zip(texts, spans):
             data, joined = text_bytes(text), _spans(flat)
+            if min_words:
+                joined = joined[[len(data[start:stop].tobytes().split()) >= min_words for start, stop in joined]]
             if len(joined):
                 inside = np.append((data & 0xC0) == 0x80, False)
                 for span in joined:
@@ -330,6 +344,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         span[0] += 1
                     while inside[span[1]]:
                         span[1] -= 1
+                    if span[0] < span[1] and SPACES[data[span[0]]] and SPACES[data[span[1] - 1]]:
+                        span[1] -= 1
                 text = without_spans(data, joined).decode("utf-8", "surrogatepass")
             out.append(text)
         return pd.Series(out, dtype=object)

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# The largest filter that is sent to the executors.
-MAX_BITS = 1 << 28
+# Listed keys that one cascade holds at most. Its filters then have a few megabytes, in a corpus of any size.
+KEYS_PER_CASCADE = 1_000_000
+# Bits of a filter that are put together in one row.
+_CHUNK = 1 << 15
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -60,31 +62,27 @@ def _places(key: Column, level: int, bits: int, hashes: int) -> Column:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """One level of a cascade; ``words`` holds 64 bits each."""
+    """One level of a cascade; ``data`` holds 8 bits a byte, the lowest first."""
 
     level: int
     bits: int
     hashes: int
-    words: tuple[int, ...]
+    data: bytes
 
     @classmethod
     def build(cls, keys: DataFrame, n: int, level: int, share: float) -> BloomFilter:
         """Hold the ``n`` rows of ``keys``; about ``share`` of other keys are taken by mistake."""
         hashes = max(1, round(-log2(share)))
-        bits = 64 * ceil(n * -log(share) / log(2) ** 2 / 64 + 1)
-        if bits > MAX_BITS:
-            raise ValueError(f"a filter for {n} keys needs {bits} bits, more than the {MAX_BITS} that are sent to executors")
+        bits = _CHUNK * ceil(n * -log(share) / log(2) ** 2 / _CHUNK)
         places = keys.select(F.explode(_places(F.col("key"), level, bits, hashes)).alias("at"))
-        word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 64).cast("int"))
-        filled = places.groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(word).alias("bits")).collect()
-        found = {x.word: x.bits for x in filled}
-        return cls(level, bits, hashes, tuple(found.get(i, 0) for i in range(bits // 64)))
+        filled = places.groupBy(F.floor(F.col("at") / _CHUNK).alias("chunk")).agg(F.bitmap_construct_agg(F.col("at") % _CHUNK).alias("bits"))
+        found = {x.chunk: bytes(x.bits) for x in filled.collect()}
+        return cls(level, bits, hashes, b"".join(found.get(k, bytes(_CHUNK // 8)) for k in range(bits // _CHUNK)))
 
     def takes(self, key: Column) -> Column:
-        # Cast from one string, which the optimizer does once, instead of an expression for each word.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
-        set_at = lambda at: F.bit_get(F.get(words, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
-        return F.forall(_places(key, self.level, self.bits, self.hashes), set_at)
+        data = F.lit(self.data)
+        byte = lambda at: F.conv(F.hex(F.substring(data, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.forall(_places(key, self.level, self.bits, self.hashes), lambda at: F.bit_get(byte(at), (at % 8).cast("int")) == 1)
 
 
 @dataclass(frozen=True)
@@ -113,7 +111,32 @@ class Cascade:
         return answer
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+@dataclass(frozen=True)
+class KeyList:
+    """A list of any length: its keys are dealt by hash to as many cascades as keep each filter small."""
+
+    cascades: tuple[Cascade, ...]
+
+    @classmethod
+    def build(cls, keys: list[str], universe: DataFrame, per_cascade: int = KEYS_PER_CASCADE) -> KeyList:
+        """``universe`` has the distinct, non-null keys that will be asked for, in ``key``."""
+        parts = max(1, ceil(len(keys) / per_cascade))
+        listed = universe.sparkSession.createDataFrame([(k,) for k in keys], "key string")
+        own = lambda table, part: table.where(cls._part(F.col("key"), parts) == part)
+        return cls(tuple(Cascade.build(own(listed, k), own(universe, k)) for k in range(parts)))
+
+    @staticmethod
+    def _part(key: Column, parts: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts))
+
+    def contains(self, key: Column) -> Column:
+        answer = self.cascades[-1].contains(key)
+        for k, cascade in enumerate(self.cascades[:-1]):
+            answer = F.when(self._part(key, len(self.cascades)) == k, cascade.contains(key)).otherwise(answer)
+        return answer
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", keys_per_cascade: int = KEYS_PER_CASCADE, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Host, path, the rule that decides and its verdict for each page.
 
     The longest fitting rule wins; at equal length, the one with the longer
@@ -125,16 +148,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], default: str = "allow", id_c
     keys = candidate_keys(F.col("host"), F.col("path"), rules)
     if not keys:
         return split.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
-    universe = split.select(F.explode(F.array(*keys)).alias("key")).distinct()
-    spark, fits = pages.sparkSession, []
+    keyed = split.withColumn("keys", F.array(*keys))
+    universe = keyed.select(F.explode("keys").alias("key")).distinct()
+    fits = []
     for verdict in sorted({r.verdict for r in rules}):
-        listed = spark.createDataFrame([(k,) for k in sorted({r.key for r in rules if r.verdict == verdict})], "key string")
-        cascade = Cascade.build(listed, universe)
-        fits += [
-            F.when(cascade.contains(k), F.struct(F.length(k).alias("chars"), F.instr(k, "/").alias("host_chars"), k.alias("key"), F.lit(verdict).alias("verdict")))
-            for k in keys
-        ]
-    best = F.greatest(*fits) if len(fits) > 1 else fits[0]
-    return split.withColumn("best", best).select(
+        listed = KeyList.build(sorted({r.key for r in rules if r.verdict == verdict}), universe, keys_per_cascade)
+        found = lambda k: F.struct(F.length(k).alias("chars"), F.instr(k, "/").alias("host_chars"), k.alias("key"), F.lit(verdict).alias("verdict"))
+        fits.append(F.transform(F.filter("keys", listed.contains), found))
+    return keyed.withColumn("best", F.array_max(F.concat(*fits))).select(
         id_col, "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )

@@ -1,6 +1,8 @@
+import random
 from collections import defaultdict
+from fractions import Fraction
 
-from ordertrail.llm.mixing import mix_sources, mixed_documents
+from ordertrail.llm.mixing import apportion, mix_sources, mixed_documents
 
 
 def test_targets_and_rows(spark):
@@ -36,7 +38,23 @@ def test_documents_of_small_sources_are_taken_whole(spark):
         assert r.taken % r.size == 0
         taken[rows[r.doc_id][2]] += r.taken
         target[rows[r.doc_id][2]] = r.target
-    # Half of the longest document and a block of words.
-    assert len(target) == 30 and all(abs(taken[s] - target[s]) <= 36 / 2 + 8 for s in target)
+    # Less than the shortest document and a block of words.
+    assert len(target) == 30 and all(abs(taken[s] - target[s]) <= 8 + 8 for s in target)
     mixed = mixed_documents(docs, shard_docs=20).collect()
     assert all(r.text == rows[r.doc_id][1] for r in mixed) and sum(len(r.text.split()) for r in mixed) == sum(taken.values())
+
+
+def test_seats_equal_dealing_them_one_by_one(spark):
+    draw, rows, expected = random.Random(6), [], {}
+    for group in range(150):
+        weights = [draw.choice([0, 1, 1, 2, 3, 5, 5, 10, draw.randrange(1, 1000)]) for _ in range(draw.randrange(1, 9))]
+        seats = draw.randrange(0, 60) if sum(weights) else 0
+        dealt = [0] * len(weights)
+        for _ in range(seats):
+            dealt[max(range(len(weights)), key=lambda k: (Fraction(weights[k], 2 * dealt[k] + 1), -k))] += 1
+        for name, (weight, own) in enumerate(zip(weights, dealt)):
+            rows.append((group, name, float(weight), seats))
+            expected[group, name] = own
+    parts = spark.createDataFrame(rows, "mix int, name int, weight double, seats long")
+    found = apportion(parts, ["mix"], "weight", "seats", ["name"], "quota").collect()
+    assert {(r.mix, r.name): r.quota for r in found} == expected

@@ -2,8 +2,10 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from ordertrail.llm import repeated_text
 from ordertrail.llm.repeated_text import removal_figures, remove_repeats
 
 
@@ -36,3 +38,12 @@ def test_characters_stay_whole(spark):
     # The bytes before the passage are equal in their last half only: é and ĩ end with the same byte.
     docs = spark.createDataFrame([(1, "é" + passage + "x"), (2, "ĩ" + passage + "y"), (3, None)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in remove_repeats(docs, length=50).collect()} == {1: "éx", 2: "ĩy", 3: None}
+
+
+def test_long_texts_are_cut_into_pieces(monkeypatch):
+    data = np.frombuffer(np.random.default_rng(3).integers(97, 100, 5000, dtype=np.uint8).tobytes(), np.uint8)
+    strings = lambda found: {(int(key), at) for key, start, stop in zip(found[0], found[2], found[3]) for at in range(start, stop - 59)}
+    whole = repeated_text.stretches(data, 60, 16)
+    monkeypatch.setattr(repeated_text, "PIECE_BYTES", 700)
+    parts = repeated_text.stretches(data, 60, 16)
+    assert strings(parts) == strings(whole) and len(parts[0]) > len(whole[0])
