@@ -1,6 +1,8 @@
+import os
 import random
 
 import corpus_pipeline
+from ordertrail.llm.work_tables import noted_tables
 
 
 def test_every_stage_takes_effect(spark, scratch):
@@ -52,3 +54,23 @@ def test_texts_in_an_unlearned_script_have_no_known_language(spark, scratch):
 def test_without_any_known_language_texts_with_a_letter_stay(spark, scratch):
     docs = spark.createDataFrame([(1, "the old bridge", None), (2, "старый мост", None), (3, "12 !", None), (4, None, None), (5, "", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {1, 2}
+
+
+def test_repeated_passages_of_more_than_50_words_go(spark, scratch):
+    draw = random.Random(12)
+    prose = lambda n: " ".join("".join(draw.choice("abcdefghij") for _ in range(draw.randrange(3, 8))) for _ in range(n))
+    long, short = prose(52), prose(45)
+    texts = [f"{prose(30)} {x} {prose(30)}" for x in (long, long, short, short)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, scratch).collect()}
+    assert 250 < len(long) < 330 and all(long[5:-5] not in found[k] and len(found[k].split()) == 60 for k in (0, 1))
+    assert found[2] == texts[2] and found[3] == texts[3]
+
+
+def test_an_empty_collection_gives_an_empty_mix_and_leaves_no_work_behind(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    with noted_tables() as paths:
+        assert corpus_pipeline.run(spark, scratch).count() == 0
+    assert len(paths) > 5 and [os.path.exists(x.removeprefix("file:")) for x in paths] == [False] * (len(paths) - 1) + [True]
