@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.llm import decontamination, language_id, mixing, ngram_join, repeated_text
-from ordertrail.llm.work_tables import stored
+from ordertrail.llm.work_tables import noted_tables, remove_tables, stored
+
+# A passage that repeats across documents is cut if it has more than 50 words, which take 250 bytes or more.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 250
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -43,13 +47,18 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur twice; documents of which no word is left go."""
-    cut = repeated_text.remove_repeats(docs)
-    return cut.where(F.col("text").rlike(mixing.WORD)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut passages of more than 50 words that occur twice; documents of which no word is left go, null texts among them.
+
+    A column ``n_chars``, if there is one, then tells the new length. A table without rows stays so.
+    """
+    cut = repeated_text.remove_repeats(docs, min_words=PASSAGE_WORDS, length=PASSAGE_BYTES).where(F.col("text").rlike(mixing.WORD))
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def without_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that have a copy of a benchmark item."""
+    """Drop documents that have a copy of a benchmark item. Null and empty texts have none; without items every document stays."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     named = _named(docs)
     found = decontamination.find_copies(named, items, id_col="name").select("name").distinct()
@@ -57,7 +66,10 @@ def without_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: documents as often as their source's target weight asks for."""
+    """The training mix: documents as often as their source's target weight asks for.
+
+    Texts without words, null ones included, are never taken. Documents without a source form one of their own.
+    """
     return mixing.mixed_documents(docs)
 
 
@@ -71,8 +83,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` of a folder."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """All stages over the table ``documents`` of a folder; an empty table gives an empty mix.
+
+    What a stage reads and what it has stored on its way is deleted as soon as its result is written.
+    """
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name)
+        with noted_tables() as paths:
+            docs = stored(stage(spark, docs, tables_dir), name)
+        remove_tables(spark, before + paths[:-1])
+        before = paths[-1:]
     return docs
