@@ -326,8 +326,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 0, id_col: str = "doc_id",
     """The documents without their repeated strings.
 
     Where repeated strings cover fewer than ``min_words`` words in a row, these
-    stay. A space stays between the words around a cut, and a character that a span covers in part stays whole. Texts without repeats,
-    null ones included, stay as they are.
+    stay. A space stays between the words around a cut, and a character that a
+    span covers in part stays whole. Texts without repeats, null ones included,
+    stay as they are.
     """
 
     @F.pandas_udf("string")
