@@ -21,7 +21,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,10 @@ REGION = 500
 # How likely a pair may be dropped for signatures that agree on too few of the 64 values.
 TOLERANCE = 1e-6
 
+# Bits of the filter that tells whose sets are wanted: 8 MB for any collection. Others that it takes cost time only.
+FILTER_BITS = 1 << 26
+_CHUNK = 1 << 15
+
 _FACTORS = np.random.default_rng(8_311).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -86,10 +90,13 @@ def _sketch(words: int) -> Callable:
     return run
 
 
-def _sets(words: int) -> Callable:
+def _sets(words: int, wanted: np.ndarray) -> Callable:
+    """The sets of texts whose bit ``at`` is set in ``wanted``."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(x, words) for x in batch["text"]]
+            at = batch["at"].to_numpy()
+            sets = [shingle_set(x, words) for x in batch["text"][(wanted[at >> 3] >> (at & 7)) & 1 == 1]]
             yield pd.DataFrame({"node": pd.array([set_key(x) for x in sets], "Int64"), "shingles": [x.tobytes() for x in sets]})
 
     return run
@@ -191,14 +198,26 @@ def _regions(classes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     return regions, wide
 
 
+def _bit(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+
+
+def _bits_of(ids: DataFrame) -> np.ndarray:
+    """The bits of all values of ``first_id``, 8 a byte."""
+    chunks = ids.groupBy(F.floor(_bit("first_id") / _CHUNK).cast("int").alias("chunk")).agg(F.bitmap_construct_agg(_bit("first_id") % _CHUNK).alias("bits"))
+    bits = np.zeros((FILTER_BITS // _CHUNK, _CHUNK // 8), np.uint8)
+    for r in chunks.collect():
+        bits[r.chunk] = np.frombuffer(r.bits, np.uint8)
+    return bits.ravel()
+
+
 def _compare(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the texts that share a region, or a pair of a region's blocks."""
     grouped = members.join(classes.select("node", "signature"), "node").repartition(*_GROUP).sortWithinPartitions(*_GROUP)
     candidates = stored(grouped.mapInPandas(_candidates(least_equal(percent)), grouped.schema), "candidates")
     wanted = candidates.select("node").distinct().join(classes.select("node", "first_id"), "node")
-    first = wanted.select("first_id").distinct()
-    sets = texts.join(first, F.col("id").eqNullSafe(F.col("first_id")), "left_semi").mapInPandas(_sets(words), "node long, shingles binary")
-    # Identifiers can be shared, so other texts may have come along.
+    # Texts are not moved: each task makes the sets of those that the filter takes, and only these are joined.
+    sets = texts.select("text", _bit("id").alias("at")).mapInPandas(_sets(words, _bits_of(wanted)), "node long, shingles binary")
     sets = sets.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
     complete = candidates.join(sets, "node").repartition(*_GROUP).sortWithinPartitions(*_GROUP)
     return stored(complete.mapInPandas(_linked(percent), "node long, near long"), "links")
