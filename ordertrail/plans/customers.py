@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.operators import churn, cleaning, customers, reach, repurchase, segment_migration
+from ordertrail.operators import churn, cleaning, customers, forecasts, reach, repurchase, segment_migration, suggestions
 from ordertrail.session import fresh_path, table_root
 from ordertrail.sources.sinks import publish_table
-from ordertrail.sources.tables import order_lines
+from ordertrail.sources.tables import order_lines, product_catalog
 
 CUSTOMER_TABLE = "customer_mart"
 RISK_SEPARATION_TABLE = "churn_risk_separation"
+VALUE_AHEAD_TABLE = "customer_value_ahead"
 
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +131,16 @@ def customer_reach_sketches(spark: SparkSession, tables_dir: str, root: str | No
     folder = fresh_path(root or table_root(spark), "customer_reach")
     reach.store_days(order_lines(spark, tables_dir), folder)
     return reach.trailing_reach(reach.stored_days(spark, folder))
+
+
+def customer_product_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products to suggest to each customer, by what buyers of the same products bought."""
+    return suggestions.customer_product_suggestions(order_lines(spark, tables_dir), product_catalog(spark, tables_dir))
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Orders and revenue to expect of each customer, beside the actual ones; publishes those of the months after the data."""
+    lines = order_lines(spark, tables_dir)
+    ahead = forecasts.customer_value_forecast(lines, forecasts.last_month_end(lines) or forecasts.AS_OF)
+    publish_table(ahead.drop("actual_orders", "actual_revenue"), root or table_root(spark), VALUE_AHEAD_TABLE)
+    return forecasts.customer_value_forecast(lines)
