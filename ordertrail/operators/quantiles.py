@@ -1,12 +1,13 @@
-"""Exact quantiles with linear interpolation, computed without one big task.
+"""Exact quantiles with linear interpolation, found by counting.
 
 Spark's ``percentile`` is exact but merges a map of every distinct value into
 a single task. Here values are first counted per distinct value (a partial
-aggregate, so repeated values never travel), the counts are placed in global
-order with :func:`ordertrail.operators.ranking.with_positions`, and only the
-one or two values around each wanted position are read back. The quantile at
-probability ``p`` of ``n`` values sits at zero-based position ``p * (n - 1)``;
-between two positions it interpolates linearly, as NumPy, pandas and SQL's
+aggregate, so repeated values never travel). Then the lines in each of some
+thousand ranges of values are counted, and again inside the range that holds a
+wanted position, until only one value is left there. Nothing is sorted, and
+only the counts of the ranges reach the driver. The quantile at probability
+``p`` of ``n`` values sits at zero-based position ``p * (n - 1)``; between two
+positions it interpolates linearly, as NumPy, pandas and SQL's
 ``percentile_cont`` do.
 """
 
@@ -14,13 +15,57 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.operators.ranking import POSITION, with_positions
 from ordertrail.session import ensure_checkpoint_dir
 
 _VALUE_TYPE = "decimal(38,6)"
+# Ranges for each doubling of a value at first, and then inside each range that is looked into.
+_STEPS = 32
+_PARTS = 2048
+
+
+def _first_range() -> Column:
+    """Ranges of equal ratio, so that a few extreme values don't leave all others in one range."""
+    size = F.floor(_STEPS * F.log2(F.abs(F.col("_v").cast("double")) + 1))
+    return F.when(F.col("_v") < 0, -size).otherwise(size)
+
+
+def _count_ranges(counts: DataFrame, ranges: Column, *keys: Column) -> list:
+    """Lines, least and greatest value of each range, in order of value."""
+    found = counts.groupBy(*keys, ranges.alias("_range")).agg(F.sum("_w").alias("lines"), F.min("_v").alias("low"), F.max("_v").alias("high"))
+    return sorted(found.collect(), key=lambda r: r["low"])
+
+
+def _values_at(counts: DataFrame, group: str | None, ranges: dict, wanted: dict[object, set[int]]) -> dict[tuple[object, int], Decimal]:
+    """The value at each wanted zero-based position of each group, given the group's ranges in order of value."""
+    found = {}
+    # Ranges still to be looked into: their lines are numbered from ``start``.
+    open_ranges = [(g, 0, ranges[g], sorted(positions)) for g, positions in wanted.items()]
+    while open_ranges:
+        inside = []
+        for g, start, rows, positions in open_ranges:
+            for r in rows:
+                here = [p for p in positions if start <= p < start + r["lines"]]
+                if here and r["low"] == r["high"]:
+                    found.update({(g, p): r["low"] for p in here})
+                elif here:
+                    inside.append((g, start, r["low"], r["high"], here))
+                start += r["lines"]
+        if not inside:
+            break
+        number, part = F.lit(None).cast("int"), F.lit(None).cast("long")
+        for i, (g, _, low, high, _) in enumerate(inside):
+            low_value, width = F.lit(low).cast(_VALUE_TYPE), float(high - low)
+            hit = F.col("_v").between(low_value, F.lit(high).cast(_VALUE_TYPE))
+            if group:
+                hit = hit & F.col(group).eqNullSafe(F.lit(g))
+            number = F.when(hit, i).otherwise(number)
+            part = F.when(hit, F.floor((F.col("_v") - low_value).cast("double") / width * _PARTS)).otherwise(part)
+        split = _count_ranges(counts.withColumn("_number", number).where("_number is not null"), part, F.col("_number"))
+        open_ranges = [(g, start, [r for r in split if r["_number"] == i], here) for i, (g, start, _, _, here) in enumerate(inside)]
+    return found
 
 
 def quantile_values(
@@ -29,59 +74,36 @@ def quantile_values(
     """Exact quantiles of ``value`` (nulls ignored) per group and probability.
 
     Returns ``{(group value or None, p): quantile}``. Groups must be few (for
-    example the names of unpivoted columns): per group, one count and two
-    values per probability reach the driver.
+    example the names of unpivoted columns): some thousand counts for each
+    reach the driver.
     """
     keys = [group] if group else []
     ensure_checkpoint_dir(df.sparkSession)
-    # One row per distinct value: stored once, then read by the count and the placement.
+    # One row per distinct value: stored once, then counted a few times.
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).cast(_VALUE_TYPE).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_w"))
         .checkpoint(eager=True)
     )
-    placed = with_positions(counts, [F.col(k) for k in keys] + [F.col("_v")], weight="_w")
-    if group:
-        spans = placed.groupBy(group).agg(F.min(POSITION).alias("_start"), F.sum("_w").alias("_n")).collect()
-        groups = {r[group]: (r["_start"], r["_n"]) for r in spans}
-    else:
-        # The total is a sum over the stored counts; no need to run the ordering for it.
-        n = counts.agg(F.sum("_w")).first()[0]
-        groups = {None: (0, n)} if n else {}
-
-    wanted: dict[tuple[object, int], None] = {}
+    ranges: dict[object, list] = {}
+    for r in _count_ranges(counts, _first_range(), *[F.col(k) for k in keys]):
+        ranges.setdefault(r[group] if group else None, []).append(r)
+    if not ranges:
+        return {(None, p): None for p in probs}
+
     plan = {}
-    for g, (start, n) in groups.items():
+    wanted: dict[object, set[int]] = {}
+    for g, rows in ranges.items():
+        last = sum(r["lines"] for r in rows) - 1
         for p in probs:
-            pos = Decimal(str(p)) * (n - 1)
+            pos = Decimal(str(p)) * last
             lo = int(pos)  # positions are non-negative, so int() is the floor
             hi = lo if pos == lo else lo + 1
-            plan[(g, p)] = (start + lo, start + hi, pos - lo)
-            wanted[(g, start + lo)] = None
-            wanted[(g, start + hi)] = None
-    if not wanted:
-        return {(g, p): None for g in [None] for p in probs}
-
-    cond = F.lit(False)
-    for g, t in wanted:
-        hit = (F.col(POSITION) <= F.lit(t)) & (F.lit(t) < F.col(POSITION) + F.col("_w"))
-        if group:
-            hit = hit & (F.col(group) == F.lit(g))
-        cond = cond | hit
-    hits = placed.where(cond).select(*keys, POSITION, "_w", "_v").collect()
-
-    def value_at(g, t: int) -> Decimal:
-        for r in hits:
-            if (not group or r[group] == g) and r[POSITION] <= t < r[POSITION] + r["_w"]:
-                return r["_v"]
-        raise LookupError(f"no value at position {t}")
-
-    out = {}
-    for (g, p), (lo, hi, frac) in plan.items():
-        v_lo, v_hi = value_at(g, lo), value_at(g, hi)
-        out[(g, p)] = v_lo + frac * (v_hi - v_lo)
-    return out
+            plan[(g, p)] = (lo, hi, pos - lo)
+            wanted.setdefault(g, set()).update((lo, hi))
+    values = _values_at(counts, group, ranges, wanted)
+    return {(g, p): values[g, lo] + frac * (values[g, hi] - values[g, lo]) for (g, p), (lo, hi, frac) in plan.items()}
 
 
 def quantile_table(df: DataFrame, value: str, probs: list[float], group: str | None = None) -> DataFrame:
