@@ -40,7 +40,7 @@ def order_facts(lines: DataFrame) -> DataFrame:
     differing = F.array_compact(F.array(*[F.when(F.col(f"least_{c}") != F.col(f"most_{c}"), c) for c in SHARED]))
     return orders.select(
         "order_id", *[value.alias(c) for c, value in agreed.items()], "lines", "products", "units", "revenue", "returned_lines", differing.alias(DISAGREEING)
-    ).select("order_id", "customer_id", "order_date", "payment_method", "city", "state", "lines", "products", "units", "revenue", "returned_lines", DISAGREEING)
+    )
 
 
 def conflicting_orders(facts: DataFrame) -> DataFrame:
