@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, is_valid_line, line_revenue
 from ordertrail.functions.rounding import mean_rounded, percent_rounded, rounded_ratio
+from ordertrail.operators.distinct import aggregate_with_distinct
 
 
 def _with_revenue(lines: DataFrame) -> DataFrame:
@@ -26,21 +27,18 @@ def category_performance(lines: DataFrame) -> DataFrame:
     divides the discount sum by all lines, so a missing discount counts as
     0; ``revenue_percentile`` is (rank - 1) / (categories - 1), best is 0.
     """
-    per_category = (
-        _with_revenue(lines.where(is_valid_line() & F.col("category").isNotNull()))
-        .groupBy("category")
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.sum("quantity").cast("bigint").alias("units_sold"),
-            F.sum("revenue").alias("total_revenue"),
-            F.count("revenue").alias("_priced"),
-            F.count(F.lit(1)).alias("_lines"),
-            count_where(F.col("return_flag") == 1).alias("_returned"),
-            F.sum("discount").alias("_discount"),
-            F.sum("delivery_time").alias("_delivery"),
-            F.count("delivery_time").alias("_timed"),
-        )
+    per_category = aggregate_with_distinct(
+        _with_revenue(lines.where(is_valid_line() & F.col("category").isNotNull())),
+        ["category"],
+        {"order_count": "order_id", "unique_customers": "customer_id"},
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.sum("revenue").alias("total_revenue"),
+        F.count("revenue").alias("_priced"),
+        F.count(F.lit(1)).alias("_lines"),
+        count_where(F.col("return_flag") == 1).alias("_returned"),
+        F.sum("discount").alias("_discount"),
+        F.sum("delivery_time").alias("_delivery"),
+        F.count("delivery_time").alias("_timed"),
     )
     # One row per category: a bounded table.
     by_revenue = Window.orderBy(F.col("total_revenue").desc_nulls_last())
@@ -129,19 +127,16 @@ def payment_geo_performance(lines: DataFrame) -> DataFrame:
     A null method, state or city is a group value of its own. The rank is
     by revenue descending with gaps, null revenue last.
     """
-    per_place = (
-        _with_revenue(lines.where(is_valid_line()))
-        .groupBy("payment_method", "state", "city")
-        .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.sum("revenue").alias("total_revenue"),
-            F.count("revenue").alias("_priced"),
-            F.count(F.lit(1)).alias("_lines"),
-            count_where(F.col("return_flag") == 1).alias("_returned"),
-            F.sum("delivery_time").alias("_delivery"),
-            F.count("delivery_time").alias("_timed"),
-        )
+    per_place = aggregate_with_distinct(
+        _with_revenue(lines.where(is_valid_line())),
+        ["payment_method", "state", "city"],
+        {"order_count": "order_id", "unique_customers": "customer_id"},
+        F.sum("revenue").alias("total_revenue"),
+        F.count("revenue").alias("_priced"),
+        F.count(F.lit(1)).alias("_lines"),
+        count_where(F.col("return_flag") == 1).alias("_returned"),
+        F.sum("delivery_time").alias("_delivery"),
+        F.count("delivery_time").alias("_timed"),
     )
     # Partitioned by payment method: each window holds that method's places only.
     by_method = Window.partitionBy("payment_method").orderBy(F.col("total_revenue").desc_nulls_last())
@@ -181,20 +176,17 @@ def return_quality(lines: DataFrame) -> DataFrame:
     less than the total. The rating compares the unrounded share of returned
     lines with the thresholds exactly.
     """
-    per_category = (
-        _with_revenue(lines)
-        .groupBy("category")
-        .agg(
-            F.count_distinct("product_id").alias("product_count"),
-            F.count_distinct("order_id").alias("total_orders"),
-            count_where(F.col("return_flag") == 1).alias("return_count"),
-            F.count(F.lit(1)).alias("_lines"),
-            F.sum(F.when(F.col("return_flag") == 0, F.col("revenue")).otherwise(0)).alias("net_revenue_kept"),
-            F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).alias("lost_revenue_to_returns"),
-            F.sum("revenue").alias("_revenue"),
-            F.sum("delivery_time").alias("_delivery"),
-            F.count("delivery_time").alias("_timed"),
-        )
+    per_category = aggregate_with_distinct(
+        _with_revenue(lines),
+        ["category"],
+        {"product_count": "product_id", "total_orders": "order_id"},
+        count_where(F.col("return_flag") == 1).alias("return_count"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.when(F.col("return_flag") == 0, F.col("revenue")).otherwise(0)).alias("net_revenue_kept"),
+        F.sum(F.when(F.col("return_flag") == 1, F.col("revenue")).otherwise(0)).alias("lost_revenue_to_returns"),
+        F.sum("revenue").alias("_revenue"),
+        F.sum("delivery_time").alias("_delivery"),
+        F.count("delivery_time").alias("_timed"),
     )
     rating = F.lit("Poor")
     for threshold, label in reversed(QUALITY_RATINGS):
@@ -220,13 +212,13 @@ def city_category_revenue(lines: DataFrame) -> DataFrame:
     is taken as exported; a missing city or category keeps its own row.
     """
     return (
-        _with_revenue(lines.where(is_valid_line()))
-        .groupBy("city", "category")
-        .agg(
+        aggregate_with_distinct(
+            _with_revenue(lines.where(is_valid_line())),
+            ["city", "category"],
+            {"order_count": "order_id", "unique_customers": "customer_id"},
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
             F.sum("revenue").alias("total_revenue"),
         )
+        .select("city", "category", "lines", "order_count", "unique_customers", "total_revenue")
         .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("city").asc_nulls_last(), F.col("category").asc_nulls_last())
     )

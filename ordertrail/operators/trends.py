@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, is_valid_line, line_revenue, month_start
 from ordertrail.functions.rounding import mean_rounded, percent_rounded, rounded_ratio
+from ordertrail.operators.distinct import aggregate_with_distinct
 
 
 def monthly_revenue_trend(lines: DataFrame) -> DataFrame:
@@ -36,9 +37,10 @@ def monthly_revenue_trend(lines: DataFrame) -> DataFrame:
             line_revenue().cast("bigint").alias("revenue"),
         )
     )
-    monthly = valid.groupBy("month").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+    monthly = aggregate_with_distinct(
+        valid,
+        ["month"],
+        {"total_orders": "order_id", "unique_customers": "customer_id"},
         F.sum("revenue").alias("total_revenue"),
         F.count("revenue").alias("_priced_lines"),
         F.count(F.lit(1)).alias("_lines"),
@@ -78,12 +80,8 @@ def monthly_sales_summary(lines: DataFrame) -> DataFrame:
     Ordered by that sum, smallest first.
     """
     return (
-        _dated(lines)
-        .groupBy("month")
-        .agg(
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("price").alias("revenue"),
+        aggregate_with_distinct(
+            _dated(lines), ["month"], {"unique_customers": "customer_id", "total_orders": "order_id"}, F.sum("price").alias("revenue")
         )
         .select(
             "month",
