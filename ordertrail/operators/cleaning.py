@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, line_revenue, null_cells
+from ordertrail.operators.distinct import distinct_rows
 from ordertrail.operators.quantiles import quantiles, round_half_up
 from ordertrail.schema import LINE_COLUMNS, WIDE_PRICE
 from ordertrail.session import ensure_checkpoint_dir
@@ -53,7 +54,7 @@ def drop_incomplete(lines: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct combination of all column values (nulls equal)."""
-    return lines.dropDuplicates()
+    return distinct_rows(lines)
 
 
 def iqr_fence(lines: DataFrame, k: float = 1.5, column: str = "price") -> Decimal | None:

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.operators import products
+from ordertrail.operators import cleaning, products
 from ordertrail.operators.distinct import aggregate_with_distinct
 from ordertrail.schema import LINE_SCHEMA
 
@@ -27,3 +27,11 @@ def test_counts_with_nulls(lines):
 def test_distinct_counts_do_not_multiply_the_lines(lines, capsys, report):
     report(lines).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_repeated_lines_are_compared_after_the_shuffle(lines, capsys):
+    out = cleaning.distinct_lines(lines)
+    assert out.count() == 5
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
