@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.operators import cleaning, products
+from ordertrail.operators import cleaning, products, trends
 from ordertrail.operators.distinct import aggregate_with_distinct
 from ordertrail.schema import LINE_SCHEMA
 
@@ -23,7 +23,9 @@ def test_counts_with_nulls(lines):
     assert {tuple(r) for r in out.collect()} == {("x", None, 4, 2, 2), (None, None, 3, 2, 0)}
 
 
-@pytest.mark.parametrize("report", [products.category_performance])
+@pytest.mark.parametrize("report", [
+    products.category_performance, products.payment_geo_performance, products.return_quality, trends.monthly_revenue_trend,
+])
 def test_distinct_counts_do_not_multiply_the_lines(lines, capsys, report):
     report(lines).explain()
     assert "Expand" not in capsys.readouterr().out
