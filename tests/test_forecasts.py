@@ -1,6 +1,7 @@
 """Forecasts against held-out months, and the reports on orders, customers' months and suggestions."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -64,6 +65,13 @@ def test_orders_whose_lines_disagree(spark):
     assert tuple(orders.order_summary(facts).first()) == (2, 0.0, 0.0)
 
 
+def test_suggestions_copy_little_for_many_customers():
+    groups, parts = suggestions._parts(n_customers=11_000_000, n_candidates=1_900, cores=12)
+    assert parts <= 4 and groups <= 75
+    # Few customers still keep all cores busy.
+    assert math.prod(suggestions._parts(n_customers=100_000, n_candidates=1_900, cores=12)) >= 12
+
+
 def test_suggestions_are_the_same_in_parts_of_any_size(spark, small_dir):
     lines, catalog = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("order_lines", "product_catalog"))
     whole = suggestions.customer_product_suggestions(lines, catalog).collect()
