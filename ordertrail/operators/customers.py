@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, is_valid_line, line_revenue, month_start
 from ordertrail.functions.rounding import mean_rounded, percent_rounded, rounded_ratio
+from ordertrail.operators.distinct import distinct_rows
 from ordertrail.operators.quantiles import quantile_values, round_half_up
 from ordertrail.operators.ranking import POSITION, TOTAL, rank_cut, with_ntile, with_positions
 from ordertrail.session import ensure_checkpoint_dir
@@ -52,25 +53,44 @@ def _snapshot(lines: DataFrame) -> Column:
     return F.date_add(F.lit(last), 1) if last is not None else F.lit(None).cast("date")
 
 
-def customer_facts(lines: DataFrame) -> DataFrame:
+def _per_customer(valid: DataFrame, months: bool = True) -> DataFrame:
+    """Dates, distinct orders, revenue and, if wanted, distinct months of each customer.
+
+    Lines are summed up per order first and months per customer beside them,
+    each after its own shuffle. Two distinct counts in one aggregate would make
+    Spark collect several rows for every line of a file part in memory.
+    """
+    parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    orders = (
+        valid.select("customer_id", "order_id", "order_date", "revenue")
+        .repartition(parts, "customer_id", "order_id")
+        .groupBy("customer_id", "order_id")
+        .agg(F.max("order_date").alias("last"), F.min("order_date").alias("first"), F.sum("revenue").alias("revenue"), F.count("revenue").alias("priced"))
+        .withColumn("orders", F.col("order_id").isNotNull().cast("int"))
+        .drop("order_id")
+    )
+    if months:
+        active = distinct_rows(valid.where("order_date is not null").select("customer_id", month_start("order_date").alias("month")))
+        orders = orders.unionByName(active.select("customer_id", F.lit(1).alias("months")), allowMissingColumns=True)
+    return orders.groupBy("customer_id").agg(
+        F.max("last").alias("last_purchase_date"),
+        F.min("first").alias("first_purchase_date"),
+        F.sum("orders").alias("frequency"),
+        F.sum("revenue").alias("monetary"),
+        *([F.coalesce(F.sum("months"), F.lit(0)).alias("months_active")] if months else []),
+        F.sum("priced").alias("_priced"),
+    )
+
+
+def customer_facts(lines: DataFrame, months: bool = True) -> DataFrame:
     """Per customer with a valid line: everything the KPI customer reports use.
 
     Columns: customer_id, last and first order date, frequency (distinct
-    orders), monetary (sum of revenue), months_active, priced and all line
-    counts, and recency_days from the snapshot (last date of *all* lines + 1).
+    orders), monetary (sum of revenue), months_active (unless ``months`` is
+    false), priced line counts, and recency_days from the snapshot (last date
+    of *all* lines + 1).
     """
-    facts = (
-        _valid_customer_lines(lines)
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_purchase_date"),
-            F.min("order_date").alias("first_purchase_date"),
-            F.count_distinct("order_id").alias("frequency"),
-            F.sum("revenue").alias("monetary"),
-            F.count_distinct(month_start("order_date")).alias("months_active"),
-            F.count("revenue").alias("_priced"),
-        )
-    )
+    facts = _per_customer(_valid_customer_lines(lines), months)
     return facts.withColumn("recency_days", F.datediff(_snapshot(lines), "last_purchase_date"))
 
 
@@ -263,13 +283,7 @@ def top_customers(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF, n: int = 20)
     is against the total of all customers.
     """
     valid = _valid_customer_lines(lines)
-    per_customer = valid.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_purchases"),
-        F.count_distinct(month_start("order_date")).alias("months_active"),
-        F.sum("revenue").alias("total_lifetime_value"),
-        F.count("revenue").alias("_priced"),
-        F.max("order_date").alias("last_purchase_date"),
-    )
+    per_customer = _per_customer(valid).withColumnsRenamed({"frequency": "total_purchases", "monetary": "total_lifetime_value"})
     top = per_customer.orderBy(F.col("total_lifetime_value").desc_nulls_last(), "customer_id").limit(n)
     grand = F.lit(valid.agg(F.sum("revenue")).first()[0]).cast("bigint")
     # n rows: an unpartitioned window over them is cheap.
@@ -327,7 +341,7 @@ def bottom_customers_dense(lines: DataFrame, n: int = 20) -> DataFrame:
 
 def customer_lifetime(lines: DataFrame) -> DataFrame:
     """Per customer from valid lines: purchases, lifetime value, first and last date, tenure."""
-    facts = customer_facts(lines)
+    facts = customer_facts(lines, months=False)
     return facts.select(
         "customer_id",
         F.col("frequency").alias("purchase_count"),

@@ -45,6 +45,18 @@ def test_day_grain_offsets(spark):
     assert by_month == [0, 1, 2] and by_day == [0, 1]
 
 
+def test_customer_counts_do_not_multiply_the_lines(spark, capsys):
+    """An order over two months, lines without order or date, and a repeated line."""
+    jan, feb = dt.date(2022, 1, 3), dt.date(2022, 2, 3)
+    rows = [_line(1, jan, 1), _line(1, feb, 1), _line(1, feb, 1), _line(1, feb, 2), _line(1, jan, None), _line(2, None, 3), _line(3, jan, None)]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    facts = customers.rfm_metrics(df)
+    assert {tuple(r) for r in facts.collect()} == {(1, 1, 2, 50, 2), (2, None, 1, 10, 0), (3, 32, 0, 10, 1)}
+    facts.explain()
+    customers.top_customers(df).explain()
+    assert "Expand" not in capsys.readouterr().out
+
+
 def test_retention_rounding(spark):
     rows = [_line(c, dt.date(2022, 1, 3), c) for c in (1, 2, 3)] + [_line(c, dt.date(2022, 2, 3), 10 + c) for c in (1, 2)]
     df = spark.createDataFrame(rows, LINE_SCHEMA)

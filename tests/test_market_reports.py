@@ -121,6 +121,7 @@ def test_reach_of_random_ranges(spark, sf_dir, scratch):
     for r in found:
         for n in reach.RANGES:
             assert r[f"customers_{n}d"] == pytest.approx(between(r.order_date - dt.timedelta(n - 1), r.order_date), rel=0.05)
+    days.unpersist(blocking=True)
 
 
 def test_customers_who_have_not_returned_leave_the_count(spark):
