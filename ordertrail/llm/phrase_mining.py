@@ -20,7 +20,7 @@ from array import array
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count, repeat, takewhile
+from itertools import count, takewhile
 
 import numpy as np
 import pandas as pd
@@ -67,8 +67,29 @@ def pieces(text: str | None) -> Iterator[tuple[list[bytes], bool]]:
             carried = words[1 - LONGEST :]
 
 
-class _Container(dict):
-    """What follows, as packed word numbers, and how often."""
+def in_order(stretches: np.ndarray, words: int) -> np.ndarray:
+    """The order of stretches, given as one row for each of their places, with numbers below ``words``.
+
+    As many places as fit are compared as one number.
+    """
+    bits = max(1, (words - 1).bit_length())
+    at_once = 63 // bits
+    keys = []
+    for first in range(0, len(stretches), at_once):
+        key = stretches[first].astype(np.int64)
+        for column in stretches[first + 1 : first + at_once]:
+            key = key << bits | column
+        keys.append(key)
+    return np.lexsort(keys[::-1])
+
+
+class _Level(dict):
+    """What lies below each next word: a further level, or a container.
+
+    Containers are plain dicts from what follows, as packed word numbers, to
+    how often it does. As they hold no other containers, Python's garbage
+    collector passes them over.
+    """
 
 
 class PhraseTrie:
@@ -76,7 +97,7 @@ class PhraseTrie:
 
     def __init__(self):
         self._numbers: defaultdict[bytes, int] = defaultdict(count(1).__next__)
-        self._root: dict = {}
+        self._root = _Level()
         self.entries = self.words = 0
 
     def add(self, words: list[bytes], ends: bool = True) -> None:
@@ -85,27 +106,34 @@ class PhraseTrie:
         numbers = [*map(self._numbers.__getitem__, words), *[0] * (LONGEST - 1)]
         packed = array("I", numbers).tobytes()
         self.words += starts
+        root, new = self._root, 0
+        end = 4 * LONGEST
         for start in range(starts):
-            above, at = self._root, start
-            below = above.get(numbers[at])
-            while type(below) is dict:
+            above, at = root, start
+            number = numbers[at]
+            below = above.get(number)
+            while type(below) is _Level:
                 above, at = below, at + 1
-                below = above.get(numbers[at])
+                number = numbers[at]
+                below = above.get(number)
             if below is None:
-                below = above[numbers[at]] = _Container()
-            rest = packed[4 * at + 4 : 4 * start + 4 * LONGEST]
-            known = below.get(rest, 0)
-            below[rest] = known + 1
-            if not known:
-                self.entries += 1
+                below = above[number] = {}
+            rest = packed[4 * at + 4 : end]
+            end += 4
+            if rest in below:
+                below[rest] += 1
+            else:
+                below[rest] = 1
+                new += 1
                 if len(below) > BURST and at < start + LEVELS:
-                    above[numbers[at]] = self._burst(below)
+                    above[number] = self._burst(below)
+        self.entries += new
 
     @staticmethod
-    def _burst(container: _Container) -> dict:
-        parts: dict[int, _Container] = {}
+    def _burst(container: dict[bytes, int]) -> _Level:
+        parts = _Level()
         for rest, n in container.items():
-            parts.setdefault(int.from_bytes(rest[:4], "little"), _Container())[rest[4:]] = n
+            parts.setdefault(int.from_bytes(rest[:4], "little"), {})[rest[4:]] = n
         return parts
 
     def run(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -121,13 +149,13 @@ class PhraseTrie:
         open_nodes = [(b"", self._root)]
         while open_nodes:
             before, node = open_nodes.pop()
-            if type(node) is _Container:
-                stretches += map(bytes.__add__, repeat(before), node)
+            if type(node) is dict:
+                stretches.append(before.join([b"", *node]))  # Each one after the words that lead to it.
                 counts += node.values()
             else:
                 open_nodes += [(before + k.to_bytes(4, "little"), below) for k, below in node.items()]
         found = place[np.frombuffer(b"".join(stretches), "<u4").reshape(-1, LONGEST)]
-        by_word = np.lexsort(found.T[::-1])
+        by_word = in_order(found.T, len(words))
         return [words[k] for k in order], found[by_word], np.array(counts, np.int64)[by_word]
 
 
@@ -243,7 +271,7 @@ def _merged(min_count: int) -> Callable:
                 for own, x in zip(texts, runs["stretches"])
             ], axis=1)
             counts = np.concatenate([np.frombuffer(expand(x), np.int64) for x in runs["counts"]])
-            order = np.lexsort(stretches[::-1])
+            order = in_order(stretches, len(words))
             frequent = _frequent(words, stretches[:, order].T, counts[order], min_count)
             found += [(lang, phrase.decode("utf-8", "surrogatepass"), size, n) for phrase, size, n in frequent]
         return pd.DataFrame(found, columns=["lang", "phrase", "size", "frequency"])

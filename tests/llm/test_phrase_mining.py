@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ordertrail.llm import phrase_mining
@@ -78,3 +79,11 @@ def test_burst_containers_and_long_pieces_count_the_same(monkeypatch):
         parted.add(words, ends)
     (words, stretches, counts), (same_words, same_stretches, same_counts) = parted.run(), whole.run()
     assert words == same_words and (stretches == same_stretches).all() and (counts == same_counts).all() and whole.words == 3000
+
+
+@pytest.mark.parametrize("words", [1, 2, 5000, 70_000, 2**22, 2**31])
+def test_stretches_are_ordered_by_each_place_in_turn(words):
+    draw = np.random.default_rng(4)
+    stretches = draw.integers(max(0, words - 3), words, (5, 400)).astype(np.int32)
+    order = phrase_mining.in_order(stretches, words)
+    assert order.tolist() == sorted(range(400), key=lambda k: stretches[:, k].tolist())
