@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, line_revenue, null_cells
-from ordertrail.operators.distinct import distinct_rows
+from ordertrail.operators.distinct import distinct_rows, task_count
 from ordertrail.operators.quantiles import quantiles, round_half_up
 from ordertrail.schema import LINE_COLUMNS, WIDE_PRICE
 from ordertrail.session import ensure_checkpoint_dir
@@ -52,9 +52,9 @@ def drop_incomplete(lines: DataFrame) -> DataFrame:
     return lines.dropna(how="any")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct combination of all column values (nulls equal)."""
-    return distinct_rows(lines)
+def distinct_lines(lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per distinct combination of all column values (nulls equal), found by ``tasks`` tasks."""
+    return distinct_rows(lines, tasks)
 
 
 def iqr_fence(lines: DataFrame, k: float = 1.5, column: str = "price") -> Decimal | None:
@@ -150,7 +150,7 @@ def clean(lines: DataFrame, k: float = 1.5) -> Cleaned:
     median = price_median(lines)
     filled = fill_price_median(lines, median)
     ensure_checkpoint_dir(lines.sparkSession)
-    deduped = distinct_lines(drop_incomplete(filled)).checkpoint(eager=True)
+    deduped = distinct_lines(drop_incomplete(filled), task_count(lines)).checkpoint(eager=True)
     fence = iqr_fence(deduped, k)
     cleaned = add_revenue(cap_price(deduped, fence))
     return Cleaned(cleaned, median, fence, lines, filled, deduped)

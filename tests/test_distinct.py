@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.operators import cleaning, products, trends
+from ordertrail.operators import cleaning, distinct, products, trends
 from ordertrail.operators.distinct import aggregate_with_distinct
 from ordertrail.schema import LINE_SCHEMA
 
@@ -37,3 +37,12 @@ def test_repeated_lines_are_compared_after_the_shuffle(lines, capsys):
     out.explain()
     plan = capsys.readouterr().out
     assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("deal", [cleaning.distinct_lines, cleaning.complete_distinct_lines, cleaning.clean_lines])
+def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch, deal):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 2, raising=False)
+    rows = [(k, 7, dt.date(2022, 1, 1), 1, "x", Decimal(k), 1, Decimal(0), "UPI", "A", "B", Decimal(1), 0) for k in range(20)] * 2
+    out = deal(spark.createDataFrame(rows, LINE_SCHEMA))
+    assert out.rdd.getNumPartitions() == 20
+    assert out.count() == 20
