@@ -89,7 +89,7 @@ def add_revenue(lines: DataFrame) -> DataFrame:
 
 def complete_distinct_lines(lines: DataFrame) -> DataFrame:
     """The cleaned lines before prices are capped: enough for reports that use neither price nor revenue."""
-    return distinct_lines(drop_incomplete(fill_price_median(lines.select(*LINE_COLUMNS))))
+    return distinct_lines(drop_incomplete(fill_price_median(lines.select(*LINE_COLUMNS))), task_count(lines))
 
 
 @dataclass(frozen=True)
