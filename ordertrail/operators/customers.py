@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.columns import count_where, is_valid_line, line_revenue, month_start
 from ordertrail.functions.rounding import mean_rounded, percent_rounded, rounded_ratio
-from ordertrail.operators.distinct import distinct_rows
+from ordertrail.operators.distinct import distinct_rows, task_count
 from ordertrail.operators.quantiles import quantile_values, round_half_up
 from ordertrail.operators.ranking import POSITION, TOTAL, rank_cut, with_ntile, with_positions
 from ordertrail.session import ensure_checkpoint_dir
@@ -60,17 +60,17 @@ def _per_customer(valid: DataFrame, months: bool = True) -> DataFrame:
     each after its own shuffle. Two distinct counts in one aggregate would make
     Spark collect several rows for every line of a file part in memory.
     """
-    parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(valid)
     orders = (
         valid.select("customer_id", "order_id", "order_date", "revenue")
-        .repartition(parts, "customer_id", "order_id")
+        .repartition(tasks, "customer_id", "order_id")
         .groupBy("customer_id", "order_id")
         .agg(F.max("order_date").alias("last"), F.min("order_date").alias("first"), F.sum("revenue").alias("revenue"), F.count("revenue").alias("priced"))
         .withColumn("orders", F.col("order_id").isNotNull().cast("int"))
         .drop("order_id")
     )
     if months:
-        active = distinct_rows(valid.where("order_date is not null").select("customer_id", month_start("order_date").alias("month")))
+        active = distinct_rows(valid.where("order_date is not null").select("customer_id", month_start("order_date").alias("month")), tasks)
         orders = orders.unionByName(active.select("customer_id", F.lit(1).alias("months")), allowMissingColumns=True)
     return orders.groupBy("customer_id").agg(
         F.max("last").alias("last_purchase_date"),

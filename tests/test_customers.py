@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.operators import cohorts, customers
+from ordertrail.operators import cohorts, customers, distinct
 from ordertrail.operators.ranking import with_positions
 from ordertrail.plans import cohorts as cohort_jobs
 from ordertrail.plans import customers as jobs
@@ -57,6 +57,16 @@ def test_customer_counts_do_not_multiply_the_lines(spark, capsys):
     assert "Expand" not in capsys.readouterr().out
 
 
+def test_orders_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 2)
+    df = spark.createDataFrame([_line(k % 3, dt.date(2022, 1, 3), k) for k in range(40)], LINE_SCHEMA)
+    facts = customers.rfm_metrics(df)
+    assert {r.customer_id: r.frequency for r in facts.collect()} == {0: 14, 1: 13, 2: 13}
+    facts.explain()
+    dealt = [x for x in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in x]
+    assert dealt and all(", 20), REPARTITION_BY_NUM" in x for x in dealt)
+
+
 def test_retention_rounding(spark):
     rows = [_line(c, dt.date(2022, 1, 3), c) for c in (1, 2, 3)] + [_line(c, dt.date(2022, 2, 3), 10 + c) for c in (1, 2)]
     df = spark.createDataFrame(rows, LINE_SCHEMA)
